@@ -134,33 +134,41 @@ def minute_start(ts_col: str) -> F.Column:
     return F.timestamp_micros(F.floor(us / F.lit(_US_PER_MINUTE)) * F.lit(_US_PER_MINUTE))
 
 
-def metrics_by_minute(per_object: DataFrame, alarm_rate: float = 0.05) -> DataFrame:
-    """Per-minute ingest metrics from per-object rows.
+def metrics_by_minute(rows: DataFrame, alarm_rate: float = 0.05) -> DataFrame:
+    """Per-minute ingest metrics from per-object (or finer) contribution rows.
 
-    ``per_object`` holds object_key, landed_at, size_bytes, records, rejected
-    and newest_event (NULL when the object has no dated event).
+    ``rows`` hold landed_at, objects (objects the row stands for), size_bytes,
+    records, rejected and newest_event (NULL when no dated event).
     """
-    grouped = (per_object.withColumn("window_start", minute_start("landed_at"))
+    grouped = (rows.withColumn("window_start", minute_start("landed_at"))
                .groupBy("window_start")
-               .agg(F.count(F.lit(1)).alias("objects"),
+               .agg(F.coalesce(F.sum("objects"), F.lit(0)).cast("bigint").alias("objects"),
                     F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
                     F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
                     F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
-                    F.max("landed_at").alias("_last_landed"),
-                    F.max("newest_event").alias("_newest_event")))
+                    F.max("landed_at").alias("last_landed"),
+                    F.max("newest_event").alias("newest_event")))
+    return finalize_metrics(grouped, alarm_rate)
+
+
+def finalize_metrics(grouped: DataFrame, alarm_rate: float = 0.05) -> DataFrame:
+    """Error rate, alarm and freshness from per-minute sums (a projection only)."""
     rate = F.when(F.col("records") != 0, F.col("rejected") / F.col("records").cast("double"))
     return grouped.select(
-        "window_start", "objects", "records", "bytes", "rejected",
+        "window_start", F.col("objects").cast("bigint").alias("objects"),
+        F.col("records").cast("bigint").alias("records"), F.col("bytes").cast("bigint").alias("bytes"),
+        F.col("rejected").cast("bigint").alias("rejected"),
         rate.alias("error_rate"),
         F.coalesce(rate > F.lit(alarm_rate), F.lit(False)).alias("alarm"),
-        seconds_between(F.col("_last_landed"), F.col("_newest_event")).alias("freshness_seconds"))
+        seconds_between(F.col("last_landed"), F.col("newest_event")).alias("freshness_seconds"))
 
 
 def per_object_ingest(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Listing rows joined with per-object record, reject and newest-event figures."""
     counts = _line_counts(lines, with_ts=True).select(
         "object_key", (F.col("lines") - F.col("blank")).alias("records"), "rejected", "newest_event")
-    return objects.select("object_key", "landed_at", "size_bytes").join(counts, "object_key", "left")
+    return (objects.select("object_key", "landed_at", "size_bytes", F.lit(1).alias("objects"))
+            .join(counts, "object_key", "left"))
 
 
 def ingest_metrics(lines: DataFrame, objects: DataFrame, alarm_rate: float = 0.05) -> DataFrame:
