@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 # White space removed around a line before it is judged: the characters
 # Python's str.strip() removes (ASCII white space, the information separators
 # 0x1C-0x1F, NEL, NBSP and the Unicode space separators).
-_WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 CORRUPT = "_corrupt_record"
 
@@ -50,7 +51,7 @@ LINE_KINDS = ["blank", "object", "not_object", "not_json"]
 
 def trim_ws(line: Column) -> Column:
     """The line without leading and trailing white space (carriage returns included)."""
-    return F.regexp_replace(line, _TRIM_PATTERN, "")
+    return F.btrim(line, F.lit(WHITESPACE))
 
 
 def is_blank(line: Column) -> Column:

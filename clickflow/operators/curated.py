@@ -36,8 +36,9 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 def pii_scan(events: DataFrame) -> DataFrame:
     """One row per (row, string column, kind) where an email or IPv4 address appears."""
     string_cols = [f.name for f in CURATED_SCHEMA.fields if f.dataType.typeName() == "string"]
-    hits = [F.when(F.col(c).rlike(pattern), F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind")))
-            for c in string_cols for kind, pattern in PII_KINDS]
+    hits = [F.when(F.col(c).contains(needle) & F.col(c).rlike(pattern),
+                   F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind")))
+            for c in string_cols for kind, pattern, needle in PII_KINDS]
     found = events.select("event_id", F.array_compact(F.array(*hits)).alias("hits"))
     return (found.where(F.size("hits") > 0)
             .select("event_id", F.explode("hits").alias("h"))
