@@ -58,7 +58,7 @@ def is_blank(line: Column) -> Column:
     return trim_ws(line) == F.lit("")
 
 
-def _one_value(trimmed: Column) -> Column:
+def one_value(trimmed: Column) -> Column:
     """True when the text is exactly one JSON value, with nothing after it."""
     n1 = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]")))
     n2 = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit(",0]")))
@@ -93,7 +93,11 @@ def line_kind(trimmed: Column, parsed: Column) -> Column:
 
     ``parsed`` is :func:`parse_object` over the same trimmed text.
     """
-    one = _one_value(trimmed)
+    return line_kind_from(trimmed, parsed, one_value(trimmed))
+
+
+def line_kind_from(trimmed: Column, parsed: Column, one: Column) -> Column:
+    """:func:`line_kind` from already computed parts (``one`` is :func:`one_value`)."""
     return (
         F.when(trimmed == F.lit(""), F.lit("blank"))
         .when(trimmed.startswith("{") & one & parsed[CORRUPT].isNull(), F.lit("object"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.json_lines import line_kind, parse_object, trim_ws
+from clickflow.functions.json_lines import line_kind_from, one_value, parse_object, trim_ws
 from clickflow.schema import RAW_FIELDS
 
 KIND = "line_kind"
@@ -23,15 +23,19 @@ def classify_lines(lines: DataFrame, line_col: str = "line",
 
     ``raw`` is a struct of the requested top-level keys as text (default: the
     17 declared raw fields); it is meaningful only for ``object`` lines.
+
+    The parse runs inside a one-row ``inline`` generator. Catalyst never pushes
+    a filter on generator output below the generator, so later filters (on the
+    line kind, on the parsed timestamp) do not copy the JSON parse into the
+    filter: every line is parsed exactly once.
     """
     fields = list(fields or RAW_FIELDS)
     trimmed = trim_ws(F.col(line_col))
-    with_trim = lines.withColumn("_trimmed", trimmed)
-    parsed = parse_object(F.col("_trimmed"), fields)
-    return (with_trim
-            .withColumn(RAW, parsed)
-            .withColumn(KIND, line_kind(F.col("_trimmed"), F.col(RAW)))
-            .drop("_trimmed"))
+    probe = F.struct(trimmed.alias("_trimmed"), parse_object(trimmed, fields).alias("_parsed"),
+                     one_value(trimmed).alias("_one"))
+    staged = lines.select("*", F.inline(F.array(probe)))
+    kind = line_kind_from(F.col("_trimmed"), F.col("_parsed"), F.col("_one"))
+    return staged.select(*lines.columns, F.col("_parsed").alias(RAW), kind.alias(KIND))
 
 
 def raw_events(lines: DataFrame, keep: list[str], line_col: str = "line",
