@@ -104,9 +104,11 @@ def compact(spark: SparkSession, name: str, new_path: str, target_file_bytes: in
 
     The current files are sized per partition from file metadata (one small row
     per date); each date gets ``ceil(bytes / target)`` hash buckets and every
-    (date, bucket) is written by one task. The rewrite goes to ``new_path`` and
-    the table is then repointed there in one metadata change, so readers by
-    name see either the old or the new files, never a mix.
+    (date, bucket) is written by one task. The rewrite goes to ``new_path``;
+    then each partition is repointed to its new folder with one metadata
+    change, so a reader by name sees a partition's old or new files, never a
+    mix, and never a partition with rows missing or doubled. The old files
+    are left in place for readers that started before the switch.
     """
     table = spark.table(name)
     files = table.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("f"),
@@ -123,11 +125,26 @@ def compact(spark: SparkSession, name: str, new_path: str, target_file_bytes: in
            .repartition(*[F.col(c) for c in PARTITION_COLUMNS], F.col("_bucket"))
            .select(*CURATED_COLUMNS))
     out.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(new_path)
+    # Repoint every listed partition (metadata only, one entry per date).
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        spec = _partition_spec(row["partition"])
+        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{new_path}/{row['partition']}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
+def _partition_spec(partition: str) -> str:
+    """``year=2026/month=01/day=30`` → ``year='2026', month='01', day='30'`` (default → null)."""
+    from urllib.parse import unquote
+
+    parts = []
+    for kv in partition.split("/"):
+        k, v = kv.split("=", 1)
+        v = unquote(v)
+        parts.append(f"{k}=null" if v == "__HIVE_DEFAULT_PARTITION__" else f"{k}='{v}'")
+    return ", ".join(parts)
+
+
 def export_csv(report: DataFrame, path: str) -> None:
     """Write a report as one UTF-8 CSV file with a header.
 

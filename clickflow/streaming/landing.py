@@ -7,8 +7,8 @@ text, the delivery buffer's flush rule. Lines are written unchanged.
 Each micro-batch is grouped by (arrival window, bucket), where a window
 holding more than the size limit is split into hash buckets of about 4 MB,
 so every group is small and is written by one task. File names are derived
-from the window, bucket and part number, so a replayed micro-batch rewrites
-the same files instead of adding copies.
+from the batch id, window, bucket and part number, so a replayed micro-batch
+rewrites the same files instead of adding copies.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ LANDED_FILE_SCHEMA = T.StructType([
     T.StructField("lines", T.LongType()), T.StructField("bytes", T.LongType())])
 
 
-def _writer(root: str, flush_bytes: int):
+def _writer(root: str, flush_bytes: int, batch_id: int):
     def write(group: pd.DataFrame) -> pd.DataFrame:
         import pyarrow.fs as pafs
 
@@ -48,8 +48,8 @@ def _writer(root: str, flush_bytes: int):
             nonlocal part, buf, size
             if not buf:
                 return
-            name = f"{folder}/landed-{first['window']}-{int(first['bucket']):04d}-{part:03d}.gz"
-            with fs.open_output_stream(name) as f:
+            name = f"{folder}/landed-{batch_id:08d}-{first['window']}-{int(first['bucket']):04d}-{part:03d}.gz"
+            with fs.open_output_stream(name, compression=None) as f:
                 f.write(gzip.compress("".join(buf).encode("utf-8")))
             out.append((name, first["year"], first["month"], first["day"], len(buf), size))
             part, buf, size = part + 1, [], 0
@@ -66,9 +66,13 @@ def _writer(root: str, flush_bytes: int):
     return write
 
 
-def land_batch(batch: DataFrame, root: str, arrival_col: str = "arrival",
+def land_batch(batch: DataFrame, root: str, batch_id: int, arrival_col: str = "arrival",
                flush_seconds: int = FLUSH_SECONDS, flush_bytes: int = FLUSH_BYTES) -> DataFrame:
-    """Write one batch of lines (``line`` + arrival time) as gzip NDJSON; return the files written."""
+    """Write one batch of lines (``line`` + arrival time) as gzip NDJSON; return the files written.
+
+    File names carry the batch id, window, bucket and part, so a replay of the
+    same batch overwrites its own files and never touches another batch's.
+    """
     window_us = flush_seconds * 1_000_000
     us = F.unix_micros(F.col(arrival_col))
     d = utc_date(F.col(arrival_col))
@@ -89,14 +93,15 @@ def land_batch(batch: DataFrame, root: str, arrival_col: str = "arrival",
         F.pmod(F.col("seq"), F.col("_n")).alias("bucket"),
         F.substring("_d", 1, 4).alias("year"), F.substring("_d", 6, 2).alias("month"),
         F.substring("_d", 9, 2).alias("day"))
-    return grouped.groupBy("window", "bucket").applyInPandas(_writer(root, flush_bytes), LANDED_FILE_SCHEMA)
+    return grouped.groupBy("window", "bucket").applyInPandas(_writer(root, flush_bytes, batch_id),
+                                                             LANDED_FILE_SCHEMA)
 
 
 def start_landing(lines: DataFrame, root: str, checkpoint: str, arrival_col: str = "arrival",
                   available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
     """Start landing a streaming DataFrame of raw lines into the raw zone at ``root``."""
-    def each_batch(batch: DataFrame, _batch_id: int) -> None:
-        land_batch(batch, root, arrival_col).write.format("noop").mode("overwrite").save()
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, root, batch_id, arrival_col).write.format("noop").mode("overwrite").save()
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
