@@ -277,22 +277,29 @@ def session_summary(events: DataFrame) -> DataFrame:
                     "events", "page_views", "purchases", "revenue"))
 
 
-def _sum_total(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.lit(name).alias("report"), F.sum("total_revenue").alias("total"))
-
-
 def revenue_reconciliation(events: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """One row comparing total revenue of the daily, browser and weekday reports.
 
-    Each total sums the report's own rows, so the check covers the reports as
-    users see them. The three one-row totals are stacked and pivoted back into
-    one row (no join).
+    Each total is the sum of the report's own group totals, so the check covers
+    the reports as users see them. All three groupings come from one scan with
+    grouping sets; the per-group totals are then summed per report.
     """
+    purchase = _is_type(PURCHASE)
+    per_group = (events.select("year", "month", "day", "browser", "day_of_week",
+                               F.when(purchase, F.col("revenue")).alias("_daily"),
+                               F.when(purchase, F.col("revenue")).otherwise(F.lit(0.0)).alias("_browser"),
+                               F.col("revenue").alias("_weekday"))
+                 .groupingSets([["year", "month", "day"], ["browser"], ["day_of_week"]],
+                               "year", "month", "day", "browser", "day_of_week")
+                 .agg(F.grouping_id().alias("_set"), F.sum("_daily").alias("_daily"),
+                      F.sum("_browser").alias("_browser"), F.sum("_weekday").alias("_weekday")))
+    # grouping_id bit order follows the grouping columns: (year, month, day, browser, day_of_week).
+    daily_set, browser_set, weekday_set = 0b00011, 0b11101, 0b11110
+    both = per_group.agg(
+        F.sum(F.when(F.col("_set") == daily_set, F.col("_daily"))).alias("daily_total"),
+        F.sum(F.when(F.col("_set") == browser_set, F.col("_browser"))).alias("browser_total"),
+        F.sum(F.when(F.col("_set") == weekday_set, F.col("_weekday"))).alias("weekday_total"))
     names = ("daily_total", "browser_total", "weekday_total")
-    stacked = (_sum_total(daily_revenue(events), names[0])
-               .unionByName(_sum_total(browser_usage(events), names[1]))
-               .unionByName(_sum_total(weekday_performance(events), names[2])))
-    both = stacked.agg(*[F.max(F.when(F.col("report") == n, F.col("total"))).alias(n) for n in names])
     vals = [F.coalesce(F.col(c), F.lit(0.0)) for c in names]
     hi = F.greatest(*[F.abs(v) for v in vals])
     spread = F.greatest(*vals) - F.least(*vals)

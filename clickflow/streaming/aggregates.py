@@ -68,21 +68,26 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
 
 
-def start_ingest_metrics(spark: SparkSession, raw_root: str, listing: DataFrame, out_path: str,
+def start_ingest_metrics(spark: SparkSession, raw_root: str, listing: DataFrame | None, out_path: str,
                          checkpoint: str, alarm_rate: float = 0.05, available_now: bool = False,
                          interval: str = "60 seconds") -> StreamingQuery:
     """Per landing minute: objects, records, bytes, rejects, error-rate alarm, freshness.
 
-    Files are read whole as bytes so empty objects count too; landing time and
-    stored size come from the object listing (a stream-static join). One
-    aggregation per minute combines a marker row per object with one row per
-    line.
+    Files are read whole as bytes so empty objects count too. Landing time and
+    stored size are the file's own modification time (millisecond precision)
+    and length; when an object ``listing`` with microsecond ``landed_at`` and
+    ``size_bytes`` is given, those are taken from it instead (a stream-static
+    join, re-read each micro-batch, so pass a listing of the recent landing
+    period rather than the whole history). One aggregation per minute combines
+    a marker row per object with one row per line.
     """
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("recursiveFileLookup", True).load(raw_root))
     keyed = files.select(object_key_of(F.col("path"), raw_root).alias("object_key"),
                          _file_text(F.col("content"), F.col("path").endswith(".gz")).alias("text"),
                          F.col("modificationTime"), F.col("length"))
+    if listing is None:
+        listing = spark.createDataFrame([], "object_key string, landed_at timestamp, size_bytes bigint")
     listed = listing.select("object_key", F.col("landed_at").alias("_landed"), F.col("size_bytes").alias("_size"))
     joined = keyed.join(listed, "object_key", "left").select(
         "object_key", "text",
