@@ -259,6 +259,29 @@ def product_funnel(events: DataFrame) -> DataFrame:
             .withColumn("view_to_purchase", _per(F.col("purchases"), F.col("views"))))
 
 
+def cart_abandonment(events: DataFrame) -> DataFrame:
+    """Per event date: users who added to cart, how many of them bought that day, the rest.
+
+    Flags are combined per (date, user) first (map-side), then summed per date,
+    so no distinct aggregate and no join is needed.
+    """
+    per_user = (events.where(F.col("user_id").isNotNull()
+                             & F.col("event_type").isin("add_to_cart", PURCHASE))
+                .groupBy("date", "user_id")
+                .agg(F.max(_is_type("add_to_cart").cast("int")).alias("c"),
+                     F.max(_is_type(PURCHASE).cast("int")).alias("p")))
+    carted = F.col("c") == 1
+    return (per_user.groupBy("date")
+            .agg(F.count_if(carted).alias("cart_users"),
+                 F.count_if(carted & (F.col("p") == 1)).alias("converted_users"))
+            .where(F.col("cart_users") > 0)
+            .select("date", "cart_users", "converted_users",
+                    (F.col("cart_users") - F.col("converted_users")).alias("abandoned_users"),
+                    _per(F.col("cart_users") - F.col("converted_users"), F.col("cart_users"))
+                    .alias("abandonment_rate"))
+            .orderBy(F.asc_nulls_first("date")))
+
+
 def session_summary(events: DataFrame) -> DataFrame:
     """Per session: user, start, end, duration, events, page views, purchases, revenue."""
     from clickflow.functions.timestamps import seconds_between

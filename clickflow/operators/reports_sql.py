@@ -208,6 +208,22 @@ SELECT d.t AS daily_total, b.t AS browser_total, w.t AS weekday_total,
 FROM d, b, w
 """
 
+CART_ABANDONMENT_SQL = """
+WITH u AS (
+  SELECT date, user_id,
+         max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+  FROM curated_history WHERE user_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')
+  GROUP BY date, user_id)
+SELECT date, count(*) FILTER (WHERE c = 1) AS cart_users,
+       count(*) FILTER (WHERE c = 1 AND p = 1) AS converted_users,
+       count(*) FILTER (WHERE c = 1) - count(*) FILTER (WHERE c = 1 AND p = 1) AS abandoned_users,
+       (count(*) FILTER (WHERE c = 1) - count(*) FILTER (WHERE c = 1 AND p = 1))::DOUBLE
+         / count(*) FILTER (WHERE c = 1) AS abandonment_rate
+FROM u GROUP BY date HAVING count(*) FILTER (WHERE c = 1) > 0
+ORDER BY date ASC NULLS FIRST
+"""
+
 # Report name → reference SQL, for the reports that have one.
 REPORT_SQL = {
     "events_by_type": EVENTS_BY_TYPE_SQL,
@@ -233,4 +249,5 @@ REPORT_SQL = {
     "fill_defaults": FILL_DEFAULTS_SQL,
     "dedupe_events": DEDUPE_EVENTS_SQL,
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "cart_abandonment": CART_ABANDONMENT_SQL,
 }

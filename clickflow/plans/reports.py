@@ -103,6 +103,10 @@ def product_funnel(spark: SparkSession, tables: str) -> DataFrame:
     return rep.product_funnel(curated_history(spark, tables))
 
 
+def cart_abandonment(spark: SparkSession, tables: str) -> DataFrame:
+    return rep.cart_abandonment(curated_history(spark, tables))
+
+
 def session_summary(spark: SparkSession, tables: str) -> DataFrame:
     return rep.session_summary(curated_history(spark, tables))
 
