@@ -149,15 +149,22 @@ def export_csv(report: DataFrame, path: str) -> None:
     """Write a report as one UTF-8 CSV file with a header.
 
     NULL becomes an empty unquoted field, the empty string a quoted empty
-    field (``""``), so both survive a read-back. Reports are small (one row
-    per group), hence a single file.
+    field (``""``), so both survive a read-back; quotes inside values are
+    doubled (RFC 4180). Reports are small (one row per group), hence a single
+    file.
     """
     (report.coalesce(1).write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("emptyValue", '""')
-     .option("encoding", "UTF-8").csv(path))
+     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path))
+
+
+# Marker the reader substitutes for unquoted empty fields; it never occurs in data,
+# so only those fields become NULL while a quoted empty field stays ''.
+_UNQUOTED_EMPTY = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV written by :func:`export_csv`, keeping NULL and '' apart."""
-    return (spark.read.schema(schema).option("header", True).option("nullValue", "")
-            .option("emptyValue", "").option("encoding", "UTF-8").csv(path))
+    return (spark.read.schema(schema).option("header", True).option("nullValue", _UNQUOTED_EMPTY)
+            .option("emptyValue", "").option("quote", '"').option("escape", '"')
+            .option("encoding", "UTF-8").csv(path))

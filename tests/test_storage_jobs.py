@@ -259,3 +259,11 @@ def test_evolve_schema_adds_nullable_column(spark, tmp_path, src):
     df = curated_table.read_merged(spark, str(tmp_path / "t"))
     assert "referrer" in df.columns and dict(df.dtypes)["month"] == "string"
     assert df.count() == len(src["expected"])
+
+
+def test_csv_keeps_null_and_empty_apart(spark, tmp_path):
+    rows = [("page_view",), ("",), ("",), (None,), ('quoted "x", y',)]
+    df = spark.createDataFrame(rows, "event_type string")
+    back = maintenance.export_events_by_type(spark, df, str(tmp_path / "csv")).collect()
+    assert sorted((r.event_type is None, r.event_type or "", r.event_count) for r in back) == sorted(
+        [(False, "page_view", 1), (False, "", 2), (True, "", 1), (False, 'quoted "x", y', 1)])
