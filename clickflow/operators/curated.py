@@ -79,9 +79,15 @@ def rows_to_insert(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
     with_id = new_rows.where(_has_id())
     known_ids = existing.where(_has_id()).select("event_id").distinct()
     by_id = with_id.join(known_ids, "event_id", "left_anti").select(*CURATED_COLUMNS)
-    no_id = new_rows.where(F.coalesce(F.col("event_id"), F.lit("")) == F.lit("")).select(*CURATED_COLUMNS)
+    # Identical id-less copies are collapsed to (row, copies) before the
+    # comparison, so a row repeated many times never lands whole in one task;
+    # the copies are restored afterwards.
+    no_id = (new_rows.where(F.coalesce(F.col("event_id"), F.lit("")) == F.lit(""))
+             .groupBy(*CURATED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
     stored_no_id = (existing.where(F.coalesce(F.col("event_id"), F.lit("")) == F.lit(""))
                     .select(*[F.col(c).alias(f"_s_{c}") for c in CURATED_COLUMNS]).distinct())
     cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in CURATED_COLUMNS]
-    by_row = no_id.join(stored_no_id, cond, "left_anti")
+    by_row = (no_id.join(stored_no_id, cond, "left_anti")
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+              .select(*CURATED_COLUMNS))
     return by_id.unionByName(by_row)

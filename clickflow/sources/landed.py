@@ -3,10 +3,13 @@
 Two readers:
 
 * :func:`read_object_lines` keeps the identity of every line (object key and
-  1-based line number). It reads each file whole (``wholetext``) and splits it
-  on ``\\n`` only, so a trailing carriage return stays part of its line. Raw
-  objects are bounded by the delivery flush (60 s or 5 MB), and gzip files
-  are not splittable anyway, so one file per task is the natural unit.
+  1-based line number) without holding a file in one row: lines are read
+  splittably, each split's lines are counted, a running sum over the splits of
+  a file (one small row per split) gives each split's first line number, and
+  a row's position inside its split does the rest. A very large object is
+  therefore read by many tasks (gzip files, which cannot be split, by one).
+* :func:`with_object_lines` numbers the lines of whole-file rows; streams use
+  it, since delivery objects are bounded by the flush rule (60 s or 5 MB).
 * :func:`read_lines` reads lines without their identity; plain files are split
   across tasks, so very large objects read in parallel.
 
@@ -17,7 +20,7 @@ percent-decoded (``_metadata.file_path`` is a URI).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -66,15 +69,27 @@ def with_object_lines(files: DataFrame, root: str, text_col: str = "value") -> D
 def read_object_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """Every line of the raw-zone files under ``root`` (or of the given files).
 
-    Columns: object_key, line_no, line, file_modified, file_size. Empty files
-    contribute no lines.
+    Columns: object_key, line_no, line, file_modified, file_size. Lines are
+    split on ``\\n`` only, so a trailing carriage return stays part of its
+    line; empty files contribute no lines.
     """
-    reader = spark.read.format("text").option("wholetext", True)
-    if paths is None:
-        files = reader.option("recursiveFileLookup", True).load(root)
-    else:
-        files = reader.load(paths)
-    return with_object_lines(files, root)
+    reader = spark.read.format("text").option("lineSep", "\n")
+    files = reader.option("recursiveFileLookup", True).load(root) if paths is None else reader.load(paths)
+    # The row id must be taken at the scan: within a split it counts lines in file order.
+    scanned = files.select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    splits = scanned.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_start", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = scanned.join(offsets, ["_file", "_start"])
+    return numbered.select(
+        object_key_of(F.col("_file"), root).alias("object_key"),
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line", "file_modified", "file_size")
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -267,3 +267,18 @@ def test_csv_keeps_null_and_empty_apart(spark, tmp_path):
     back = maintenance.export_events_by_type(spark, df, str(tmp_path / "csv")).collect()
     assert sorted((r.event_type is None, r.event_type or "", r.event_count) for r in back) == sorted(
         [(False, "page_view", 1), (False, "", 2), (True, "", 1), (False, 'quoted "x", y', 1)])
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_path, src):
+    from clickflow.sources.landed import read_object_lines
+    raw = str(tmp_path / "raw")
+    write_objects(raw, src["lines"], src["objects"], gz=False)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = [(r.object_key, r.line_no, r.line) for r in read_object_lines(spark, raw).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    renamed = {k: (k[:-3] + ".ndjson" if k.endswith(".gz") else k) for k in src["objects"].object_key}
+    exp = [(renamed[r.object_key], r.line_no, r.line) for r in src["lines"].itertuples()]
+    assert_same_multiset(got, exp, "line numbers")
