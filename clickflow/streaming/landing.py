@@ -78,7 +78,9 @@ def land_batch(batch: DataFrame, root: str, batch_id: int, arrival_col: str = "a
     d = utc_date(F.col(arrival_col))
     staged = batch.select(
         "line", F.col(arrival_col).alias("arrival"),
-        F.xxhash64("line", F.col(arrival_col)).alias("seq"),
+        # The row position keeps identical lines of one instant apart, so a burst
+        # of copies spreads over the buckets; a replayed batch reproduces it.
+        F.xxhash64("line", F.col(arrival_col), F.monotonically_increasing_id()).alias("seq"),
         date_text(d).alias("_d"),
         (F.floor(us / F.lit(window_us)) * F.lit(window_us)).alias("window"),
         F.octet_length("line").alias("_bytes"))
