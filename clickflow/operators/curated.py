@@ -49,21 +49,22 @@ def load_reconciliation(raw_events: DataFrame, curated: DataFrame) -> DataFrame:
     """Per event date of the raw events: raw and curated rows and ids, ids never curated.
 
     ``raw_events`` are curated rows derived from the landed lines (with ``date``).
-    Ids missing from the curated table are found with an anti join on
-    ``event_id`` after both sides are reduced to distinct ids.
+    The raw side is reduced once to (date, event_id, rows) and flagged with a
+    left join against the distinct curated ids; one aggregation per date then
+    gives rows, ids and missing ids, so the raw lines are parsed once.
     """
-    raw = raw_events.where(F.col("date").isNotNull()).select("date", "event_id")
-    raw_id = F.when(_has_id(), F.col("event_id"))
-    raw_agg = raw.groupBy("date").agg(F.count(F.lit(1)).alias("raw_rows"),
-                                      F.count_distinct(raw_id).alias("raw_ids"))
+    pairs = (raw_events.where(F.col("date").isNotNull())
+             .groupBy("date", "event_id").agg(F.count(F.lit(1)).alias("_n")))
+    known = curated.where(_has_id()).select("event_id").distinct().withColumn("_known", F.lit(True))
+    flagged = pairs.join(known, "event_id", "left")
+    raw_agg = flagged.groupBy("date").agg(
+        F.sum("_n").cast("bigint").alias("raw_rows"),
+        F.count_if(_has_id()).alias("raw_ids"),
+        F.count_if(_has_id() & F.col("_known").isNull()).alias("missing_ids"))
     cur = curated.where(F.col("date").isNotNull()).select("date", "event_id")
     cur_agg = cur.groupBy("date").agg(F.count(F.lit(1)).alias("curated_rows"),
-                                      F.count_distinct(raw_id).alias("curated_ids"))
-    known = curated.where(_has_id()).select("event_id").distinct()
-    missing = (raw.where(_has_id()).select("date", "event_id").distinct()
-               .join(known, "event_id", "left_anti")
-               .groupBy("date").agg(F.count(F.lit(1)).alias("missing_ids")))
-    out = raw_agg.join(cur_agg, "date", "left").join(missing, "date", "left")
+                                      F.count_distinct(F.when(_has_id(), F.col("event_id"))).alias("curated_ids"))
+    out = raw_agg.join(cur_agg, "date", "left")
     return out.select("date", "raw_rows", "raw_ids",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("curated_rows", "curated_ids", "missing_ids")])
