@@ -259,6 +259,27 @@ def product_funnel(events: DataFrame) -> DataFrame:
             .withColumn("view_to_purchase", _per(F.col("purchases"), F.col("views"))))
 
 
+def top_products_per_day(events: DataFrame, k: int = 3) -> DataFrame:
+    """For each event date, the k (id, name) products with most purchase revenue.
+
+    Revenue is summed per (date, product) first, a partial aggregate; the
+    ranking window then sees one row per product sold that day, so even the
+    busiest date ranks a bounded number of rows. Ties go to the product keys
+    ascending, NULL first.
+    """
+    from pyspark.sql import Window
+
+    per_day = (events.where(_is_type(PURCHASE))
+               .groupBy("date", "product_id", "product_name")
+               .agg(F.sum("revenue").alias("total_revenue"), F.count(F.lit(1)).alias("purchase_count")))
+    order = Window.partitionBy("date").orderBy(F.desc_nulls_last("total_revenue"),
+                                               F.asc_nulls_first("product_id"), F.asc_nulls_first("product_name"))
+    return (per_day.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("date", F.col("rank").cast("int").alias("rank"), "product_id", "product_name",
+                    "total_revenue", "purchase_count")
+            .orderBy(F.asc_nulls_first("date"), "rank"))
+
+
 def cart_abandonment(events: DataFrame) -> DataFrame:
     """Per event date: users who added to cart, how many of them bought that day, the rest.
 

@@ -224,6 +224,17 @@ FROM u GROUP BY date HAVING count(*) FILTER (WHERE c = 1) > 0
 ORDER BY date ASC NULLS FIRST
 """
 
+TOP_PRODUCTS_PER_DAY_SQL = """
+SELECT date, rank::INTEGER AS rank, product_id, product_name, total_revenue, purchase_count FROM (
+  SELECT date, product_id, product_name, sum(revenue) AS total_revenue, count(*) AS purchase_count,
+         row_number() OVER (PARTITION BY date ORDER BY sum(revenue) DESC NULLS LAST,
+                            product_id ASC NULLS FIRST, product_name ASC NULLS FIRST) AS rank
+  FROM curated_history WHERE event_type = 'purchase'
+  GROUP BY date, product_id, product_name)
+WHERE rank <= 3
+ORDER BY date ASC NULLS FIRST, rank
+"""
+
 # Report name → reference SQL, for the reports that have one.
 REPORT_SQL = {
     "events_by_type": EVENTS_BY_TYPE_SQL,
@@ -250,4 +261,5 @@ REPORT_SQL = {
     "dedupe_events": DEDUPE_EVENTS_SQL,
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "cart_abandonment": CART_ABANDONMENT_SQL,
+    "top_products_per_day": TOP_PRODUCTS_PER_DAY_SQL,
 }
