@@ -24,21 +24,22 @@ def merge_into_curated(spark: SparkSession, new_rows: DataFrame, table_path: str
     """Insert rows whose event id the table lacks (id-less rows unless an identical row exists).
 
     The rows to insert are first written as a change set to ``changes_path``
-    and then appended from there, so the append does not re-evaluate the
-    comparison against a table it has already changed. Existing rows are never
-    touched; merging the same input again inserts nothing. Returns the change set.
+    (a new location per merge) and then appended from there, so the append
+    does not re-evaluate the comparison against a table it has already
+    changed. Existing rows are never touched; merging the same input again
+    inserts nothing. Returns the change set.
     """
     existing = curated_table.read(spark, table_path)
     (rows_to_insert(new_rows, existing).hint("rebalance", *PARTITION_COLUMNS)
-     .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(changes_path))
+     .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(changes_path))
     changes = curated_table.read(spark, changes_path)
     curated_table.append(changes, table_path)
     return changes
 
 
 def write_daily_report(report: DataFrame, path: str) -> None:
-    """Store the daily revenue report partitioned by date (one small file per date)."""
-    report.repartition(*PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    """Store the daily revenue report at a new ``path``, partitioned by date (one small file per date)."""
+    report.repartition(*PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def refresh_daily_report(spark: SparkSession, report_path: str, table_path: str, changes: DataFrame) -> None:

@@ -146,14 +146,14 @@ def _partition_spec(partition: str) -> str:
 
 
 def export_csv(report: DataFrame, path: str) -> None:
-    """Write a report as one UTF-8 CSV file with a header.
+    """Write a report as one UTF-8 CSV file with a header into a new folder ``path``.
 
     NULL becomes an empty unquoted field, the empty string a quoted empty
     field (``""``), so both survive a read-back; quotes inside values are
     doubled (RFC 4180). Reports are small (one row per group), hence a single
     file.
     """
-    (report.coalesce(1).write.mode("overwrite")
+    (report.coalesce(1).write.mode("errorifexists")
      .option("header", True).option("nullValue", "").option("emptyValue", '""')
      .option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path))
 

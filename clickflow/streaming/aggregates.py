@@ -2,7 +2,8 @@
 
 Each is one streaming aggregation in complete mode whose full result is
 rewritten to a small Parquet table after every micro-batch (``foreachBatch``
-with overwrite, so a replayed batch writes the same table again). Group
+with overwrite, so a replayed batch writes the same table again). The output
+folder belongs to the stream: give each running report a folder of its own. Group
 counts stay small: event types, dates, landing minutes. No watermark is set
 on event time, so late events always update the group they belong to.
 """
