@@ -26,7 +26,7 @@ from clickflow.functions.timestamps import (
 from clickflow.functions.validation import RULES, violations
 from clickflow.operators.parse import KIND, classify_lines, raw_events, rejected_lines
 from clickflow.operators.transform import curate
-from clickflow.schema import KEPT_FIELDS, RAW_FIELDS
+from clickflow.schema import CURATED_COLUMNS, KEPT_FIELDS, RAW_FIELDS
 
 LINE_KEYS = ["object_key", "line_no"]
 
@@ -208,8 +208,6 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     Agreement compares the smallest and largest whole row per id (NULL equal to
     NULL); both are partial aggregates, so a hot id is reduced map-side.
     """
-    from clickflow.schema import CURATED_COLUMNS
-
     ev = transform_events(lines).where(F.col("event_id").isNotNull() & (F.col("event_id") != ""))
     row = F.struct(*[F.col(c) for c in CURATED_COLUMNS])
     return (ev.groupBy("event_id")

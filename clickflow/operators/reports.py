@@ -16,9 +16,10 @@ the group keys so results are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.timestamps import seconds_between
 from clickflow.schema import CURATED_COLUMNS, WEEKDAYS
 
 PURCHASE = "purchase"
@@ -267,8 +268,6 @@ def top_products_per_day(events: DataFrame, k: int = 3) -> DataFrame:
     busiest date ranks a bounded number of rows. Ties go to the product keys
     ascending, NULL first.
     """
-    from pyspark.sql import Window
-
     per_day = (events.where(_is_type(PURCHASE))
                .groupBy("date", "product_id", "product_name")
                .agg(F.sum("revenue").alias("total_revenue"), F.count(F.lit(1)).alias("purchase_count")))
@@ -305,8 +304,6 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Per session: user, start, end, duration, events, page views, purchases, revenue."""
-    from clickflow.functions.timestamps import seconds_between
-
     return (events.where(F.col("session_id").isNotNull() & (F.col("session_id") != F.lit("")))
             .groupBy("session_id")
             .agg(F.min("user_id").alias("user_id"),

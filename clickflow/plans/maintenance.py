@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.operators import landed as ld
 from clickflow.operators.curated import dedupe_events, rows_to_insert
@@ -57,8 +58,7 @@ def refresh_daily_report(spark: SparkSession, report_path: str, table_path: str,
 
 
 def read_daily_report(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql import types as T
-
+    """Read the stored daily revenue report with string date columns."""
     schema = T.StructType([T.StructField("purchase_count", T.LongType()),
                            T.StructField("total_revenue", T.DoubleType()),
                            T.StructField("avg_order_value", T.DoubleType())]
@@ -92,8 +92,6 @@ def list_partitions(spark: SparkSession, table_name: str) -> DataFrame:
 
 def export_events_by_type(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
     """Write the events-by-type report as CSV with a header and read it back."""
-    from pyspark.sql import types as T
-
     curated_table.export_csv(events_by_type(events), path)
     schema = T.StructType([T.StructField("event_type", T.StringType()),
                            T.StructField("event_count", T.LongType())])
