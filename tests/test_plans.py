@@ -67,3 +67,32 @@ def test_line_parse_happens_once(spark):
 def test_reconciliation_scans_once(spark):
     plan = plan_text(rep.revenue_reconciliation(curated_history(spark, data_dir("sf0.001"))))
     assert plan.count("FileScan") == 1
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    hist = curated_history(spark, data_dir("sf0.001"))
+    from clickflow.operators.curated import dedupe_events
+    plan = plan_text(dedupe_events(hist))
+    assert "partial_min" in plan
+    plan = plan_text(rep.user_activity(hist))
+    # sessions are counted after a shuffle on (user, session), the rest is merged per user
+    import re
+    assert re.search(r"hashpartitioning\(user_id#\d+, session_id#\d+", plan)
+    assert re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan)
+
+
+def test_hot_event_id_keeps_one_row(spark):
+    from pyspark.sql import functions as F
+
+    from clickflow.operators.curated import dedupe_events
+    from clickflow.schema import CURATED_COLUMNS
+    hist = curated_history(spark, data_dir("sf0.001"))
+    n = hist.count()
+    # Made-up hot id: one stored row repeated half as many times as the table has rows.
+    one = hist.where("event_id is not null and event_id <> ''").limit(1)
+    hot = one.select(*CURATED_COLUMNS, F.explode(F.sequence(F.lit(1), F.lit(n // 2))).alias("_c")).drop("_c")
+    out = dedupe_events(hist.unionByName(hot))
+    hot_id = one.first().event_id
+    assert out.where(out.event_id == hot_id).count() == 1
+    assert out.where(F.coalesce(F.col("event_id"), F.lit("")) == "").count() == \
+        hist.where(F.coalesce(F.col("event_id"), F.lit("")) == "").count()

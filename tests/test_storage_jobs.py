@@ -282,3 +282,17 @@ def test_line_numbers_survive_file_splits(spark, tmp_path, src):
     renamed = {k: (k[:-3] + ".ndjson" if k.endswith(".gz") else k) for k in src["objects"].object_key}
     exp = [(renamed[r.object_key], r.line_no, r.line) for r in src["lines"].itertuples()]
     assert_same_multiset(got, exp, "line numbers")
+
+
+def test_metrics_stream_from_file_metadata(spark, tmp_path, src):
+    from clickflow.operators.landed import ingest_metrics
+    raw = str(tmp_path / "raw")
+    write_objects(raw, src["lines"], src["objects"])
+    q = aggregates.start_ingest_metrics(spark, raw, None, str(tmp_path / "m"), str(tmp_path / "cp"),
+                                        available_now=True)
+    q.awaitTermination()
+    got = {(r.window_start, r.objects, r.records, r.rejected) for r in spark.read.parquet(str(tmp_path / "m")).collect()}
+    listing = spark.read.parquet(f"{src['dir']}/landed_objects.parquet")
+    exp = {(r.window_start, r.objects, r.records, r.rejected) for r in ingest_metrics(
+        spark.read.parquet(f"{src['dir']}/landed_lines.parquet"), listing).collect()}
+    assert got == exp
