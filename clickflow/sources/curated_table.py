@@ -149,10 +149,11 @@ def export_csv(report: DataFrame, path: str) -> None:
 
     NULL becomes an empty unquoted field, the empty string a quoted empty
     field (``""``), so both survive a read-back; quotes inside values are
-    doubled (RFC 4180). Reports are small (one row per group), hence a single
-    file.
+    doubled (RFC 4180). Each write task produces one file with its own header;
+    adaptive execution merges a small report into one task and so one file,
+    while a large report is still written by many tasks.
     """
-    (report.coalesce(1).write.mode("errorifexists")
+    (report.write.mode("errorifexists")
      .option("header", True).option("nullValue", "").option("emptyValue", '""')
      .option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from conftest import data_dir
 
@@ -76,7 +78,6 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     assert "partial_min" in plan
     plan = plan_text(rep.user_activity(hist))
     # sessions are counted after a shuffle on (user, session), the rest is merged per user
-    import re
     assert re.search(r"hashpartitioning\(user_id#\d+, session_id#\d+", plan)
     assert re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan)
 
