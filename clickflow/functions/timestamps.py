@@ -1,9 +1,10 @@
 """Timestamp parsing and calendar columns.
 
 Raw events carry ISO 8601 text such as ``2026-01-30T23:30:00.123Z`` or
-``2026-01-30T23:30:00-05:00``. Parsing checks the exact shape first, pads the
-fraction to microseconds and lets Spark's strict resolver reject impossible
-dates, so nothing ever fails on bad input.
+``2026-01-30T23:30:00-05:00``. Parsing checks the exact shape first (a
+regular expression), then lets Spark's strict resolver read it with an
+optional 1-6 digit fraction and reject impossible dates, so nothing ever
+fails on bad input.
 
 Calendar parts are computed from epoch microseconds, not with the session time
 zone, so results are in UTC whatever ``spark.sql.session.timeZone`` says.
@@ -19,7 +20,7 @@ ISO_SHAPE = (
     r"^(?!0000)\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
     r"(Z|[+-]\d{2}:\d{2})$"
 )
-_CANONICAL_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 _US_PER_DAY = 86_400_000_000
 _US_PER_HOUR = 3_600_000_000
@@ -27,11 +28,7 @@ _US_PER_HOUR = 3_600_000_000
 
 def parse_iso_timestamp(text: Column) -> Column:
     """ISO 8601 text → TIMESTAMP (an instant, offset applied); NULL when invalid."""
-    fraction = F.regexp_extract(text, r"^.{19}\.(\d{1,6})", 1)
-    offset = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})$", 1)
-    canonical = F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(fraction, 6, "0"), offset)
-    return F.when(text.rlike(ISO_SHAPE),
-                  F.try_to_timestamp(canonical, F.lit(_CANONICAL_PATTERN)))
+    return F.when(text.rlike(ISO_SHAPE), F.try_to_timestamp(text, F.lit(_ISO_PATTERN)))
 
 
 def utc_date(ts: Column) -> Column:
