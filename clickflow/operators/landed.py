@@ -227,7 +227,10 @@ def raw_field_inventory(lines: DataFrame, objects: DataFrame) -> DataFrame:
     joined to the listing afterwards.
     """
     classified = classify_lines(lines, fields=["event_id"]).where(F.col(KIND) == "object")
-    parsed = classified.select("object_key", F.from_json(trim_ws(F.col("line")), "map<string,variant>").alias("m"))
+    # Parsed inside a one-row generator so the map is built once per line,
+    # not once for each of its uses below.
+    as_map = F.from_json(trim_ws(F.col("line")), "map<string,variant>")
+    parsed = classified.select("object_key", F.inline(F.array(F.struct(as_map.alias("m")))))
     entries = parsed.select("object_key", F.map_keys("m").alias("ks"),
                             F.posexplode(F.map_entries("m")).alias("pos", "e"))
     later = F.slice(F.col("ks"), F.col("pos") + 2, F.greatest(F.size("ks") - F.col("pos") - 1, F.lit(0)))
