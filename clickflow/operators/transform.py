@@ -38,7 +38,7 @@ def revenue(event_type: Column, price: Column, quantity: Column) -> Column:
 def curate(raw: DataFrame, keep: list[str] | None = None, compat: bool = False) -> DataFrame:
     """Raw text fields → ``keep`` columns + the 22 curated columns in table order."""
     keep = list(keep or [])
-    ts = parse_iso_timestamp(F.col("timestamp"))
+    ts = parse_iso_timestamp(F.col("_ts_text"))
     price = to_double(F.col("product_price"))
     qty = to_int_truncated(F.col("quantity"))
     text = {c: F.col(c) for c in CURATED_TEXT_FIELDS}
@@ -47,8 +47,11 @@ def curate(raw: DataFrame, keep: list[str] | None = None, compat: bool = False)
         price = F.coalesce(price, F.lit(0.0))
         qty = F.coalesce(qty, F.lit(0))
     staged = raw.select(*keep, *[col.alias(c) for c, col in text.items()],
-                        F.col("timestamp").alias("_ts_text"), ts.alias("event_timestamp"),
+                        F.col("timestamp").alias("_ts_text"),
                         price.alias("product_price"), qty.alias("quantity"))
+    # The timestamp is parsed inside a one-row generator: filters on it or on
+    # the calendar are then not pushed below it, so it is parsed once per row.
+    staged = staged.select("*", F.inline(F.array(F.struct(ts.alias("event_timestamp")))))
     if compat:
         cal = wall_clock_calendar_strings(F.col("_ts_text"), F.col("event_timestamp"))
     else:
