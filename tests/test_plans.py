@@ -64,6 +64,13 @@ def test_line_parse_happens_once(spark):
     plan = plan_text(ld.late_events(landed_lines(spark, data_dir("sf0.001")),
                                     landed_objects(spark, data_dir("sf0.001"))))
     assert plan.count("from_json(StructField(event_id") == 1
+    assert plan.count("gettimestamp(") == 1
+
+
+def test_inventory_builds_each_key_map_once(spark):
+    plan = plan_text(ld.raw_field_inventory(landed_lines(spark, data_dir("sf0.001")),
+                                            landed_objects(spark, data_dir("sf0.001"))))
+    assert plan.count("MapType(StringType,VariantType") == 1
 
 
 def test_reconciliation_scans_once(spark):
