@@ -29,8 +29,13 @@ def _users() -> Column:
     return F.count_distinct(F.col("user_id"))
 
 
-def _approx_users(rsd: float) -> Column:
-    return F.approx_count_distinct(F.col("user_id"), rsd)
+def _approx_users(lg_k: int) -> Column:
+    """Approximate distinct users from an HLL sketch with 2**lg_k buckets.
+
+    Sketches are small, mergeable partial aggregates; at lg_k 14 the relative
+    standard error is about 0.8%, and small counts are exact.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_k))
 
 
 def _per(numer: Column, denom: Column) -> Column:
@@ -89,9 +94,9 @@ def top_products_brief(events: DataFrame, k: int = 10) -> DataFrame:
     return _top(grouped, "total_revenue", keys, k)
 
 
-def device_engagement(events: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def device_engagement(events: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """Users, events and events per user for each device type."""
-    users = _users() if approx_rsd is None else _approx_users(approx_rsd)
+    users = _users() if approx_lg_k is None else _approx_users(approx_lg_k)
     return (events.groupBy("device_type")
             .agg(users.alias("unique_users"), F.count(F.lit(1)).alias("total_events"))
             .withColumn("events_per_user", _per(F.col("total_events"), F.col("unique_users")))
@@ -101,7 +106,7 @@ def device_engagement(events: DataFrame, approx_rsd: float | None = None) -> Dat
 _FUNNEL = [("Page Views", "page_view", 1), ("Add to Cart", "add_to_cart", 2), ("Purchases", PURCHASE, 3)]
 
 
-def conversion_funnel(events: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def conversion_funnel(events: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """Distinct users per independent stage: viewed, added to cart, purchased.
 
     Always three rows. Exact counts deduplicate (type, user) pairs first, a
@@ -109,11 +114,11 @@ def conversion_funnel(events: DataFrame, approx_rsd: float | None = None) -> Dat
     """
     types = [t for _, t, _ in _FUNNEL]
     relevant = events.where(F.col("event_type").isin(types) & F.col("user_id").isNotNull())
-    if approx_rsd is None:
+    if approx_lg_k is None:
         per_type = (relevant.select("event_type", "user_id").distinct()
                     .groupBy("event_type").agg(F.count(F.lit(1)).alias("users")))
     else:
-        per_type = relevant.groupBy("event_type").agg(_approx_users(approx_rsd).alias("users"))
+        per_type = relevant.groupBy("event_type").agg(_approx_users(approx_lg_k).alias("users"))
     wide = per_type.agg(*[F.coalesce(F.sum(F.when(_is_type(t), F.col("users"))), F.lit(0)).alias(t)
                           for t in types])
     stack = ", ".join(f"'{label}', `{t}`, {order}" for label, t, order in _FUNNEL)
@@ -123,17 +128,17 @@ def conversion_funnel(events: DataFrame, approx_rsd: float | None = None) -> Dat
             .orderBy("stage_order"))
 
 
-def hourly_traffic(events: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def hourly_traffic(events: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """Events and users per hour of day, all dates pooled."""
-    users = _users() if approx_rsd is None else _approx_users(approx_rsd)
+    users = _users() if approx_lg_k is None else _approx_users(approx_lg_k)
     return (events.groupBy("hour")
             .agg(F.count(F.lit(1)).alias("event_count"), users.alias("unique_users"))
             .orderBy(F.asc_nulls_first("hour")))
 
 
-def geo_distribution(events: DataFrame, k: int = 20, approx_rsd: float | None = None) -> DataFrame:
+def geo_distribution(events: DataFrame, k: int = 20, approx_lg_k: int | None = None) -> DataFrame:
     """The k (country, city) pairs with most users, with their event counts."""
-    users = _users() if approx_rsd is None else _approx_users(approx_rsd)
+    users = _users() if approx_lg_k is None else _approx_users(approx_lg_k)
     grouped = (events.groupBy("country", "city")
                .agg(users.alias("unique_users"), F.count(F.lit(1)).alias("total_events")))
     return _top(grouped, "unique_users", ["country", "city"], k)
@@ -222,9 +227,9 @@ def lookup_event(events: DataFrame, event_id: str) -> DataFrame:
     return events.where(F.col("event_id") == F.lit(event_id)).select(*CURATED_COLUMNS)
 
 
-def daily_active_users(events: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def daily_active_users(events: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """Distinct active users and events per event date."""
-    users = _users() if approx_rsd is None else _approx_users(approx_rsd)
+    users = _users() if approx_lg_k is None else _approx_users(approx_lg_k)
     return (events.groupBy("date")
             .agg(users.alias("active_users"), F.count(F.lit(1)).alias("events"))
             .orderBy(F.asc_nulls_first("date")))

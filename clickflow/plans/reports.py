@@ -13,9 +13,9 @@ from clickflow.operators import reports as rep
 from clickflow.operators.transform import fill_defaults as _fill_defaults
 from clickflow.sources.tables import curated_history
 
-# Relative standard deviation asked of approximate distinct counts: about 1%,
-# far inside a 5% error budget.
-APPROX_RSD = 0.01
+# Size of the HLL sketches behind approximate distinct counts: 2**14 buckets,
+# about 0.8% relative standard error, far inside a 5% error budget.
+APPROX_LG_K = 14
 
 
 def events_by_type(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,23 +120,23 @@ def revenue_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_device_engagement(spark: SparkSession, tables: str) -> DataFrame:
-    return rep.device_engagement(curated_history(spark, tables), approx_rsd=APPROX_RSD)
+    return rep.device_engagement(curated_history(spark, tables), approx_lg_k=APPROX_LG_K)
 
 
 def approx_conversion_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    return rep.conversion_funnel(curated_history(spark, tables), approx_rsd=APPROX_RSD)
+    return rep.conversion_funnel(curated_history(spark, tables), approx_lg_k=APPROX_LG_K)
 
 
 def approx_daily_active_users(spark: SparkSession, tables: str) -> DataFrame:
-    return rep.daily_active_users(curated_history(spark, tables), approx_rsd=APPROX_RSD)
+    return rep.daily_active_users(curated_history(spark, tables), approx_lg_k=APPROX_LG_K)
 
 
 def approx_geo_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    return rep.geo_distribution(curated_history(spark, tables), approx_rsd=APPROX_RSD)
+    return rep.geo_distribution(curated_history(spark, tables), approx_lg_k=APPROX_LG_K)
 
 
 def approx_hourly_traffic(spark: SparkSession, tables: str) -> DataFrame:
-    return rep.hourly_traffic(curated_history(spark, tables), approx_rsd=APPROX_RSD)
+    return rep.hourly_traffic(curated_history(spark, tables), approx_lg_k=APPROX_LG_K)
 
 
 def dedupe_events(spark: SparkSession, tables: str) -> DataFrame:
