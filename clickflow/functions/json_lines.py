@@ -65,20 +65,29 @@ def one_value(trimmed: Column) -> Column:
     return F.coalesce((n1 == 1) & (n2 == 2), F.lit(False))
 
 
-def text_schema(fields: list[str]) -> T.StructType:
-    """All-string struct over the given JSON keys plus the corrupt-record column."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
+def text_schema(fields: list[str], variant_fields: tuple[str, ...] = ()) -> T.StructType:
+    """Struct over the given JSON keys plus the corrupt-record column.
+
+    Keys are read as text, those in ``variant_fields`` as variants (which keep
+    the JSON type of the value).
+    """
+    return T.StructType([T.StructField(f, T.VariantType() if f in variant_fields else T.StringType())
+                         for f in fields] + [T.StructField(CORRUPT, T.StringType())])
 
 
-def parse_object(trimmed: Column, fields: list[str]) -> Column:
+def parse_object(trimmed: Column, fields: list[str], variant_fields: tuple[str, ...] = ()) -> Column:
     """Struct of the given top-level keys as text (exact key match, escapes decoded).
 
     A JSON string gives its decoded value, another JSON value its JSON text,
     an absent key or ``null`` gives NULL. ``_corrupt_record`` is set when the
     first value of the text is not strict JSON.
     """
-    return F.from_json(trimmed, text_schema(fields), STRICT_JSON_OPTIONS)
+    return F.from_json(trimmed, text_schema(fields, variant_fields), STRICT_JSON_OPTIONS)
+
+
+def json_string(v: Column) -> Column:
+    """The value of a variant when it is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
 def strict_value_ok(trimmed: Column) -> Column:

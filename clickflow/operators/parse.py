@@ -18,11 +18,12 @@ RAW = "raw"
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line",
-                   fields: list[str] | None = None) -> DataFrame:
+                   fields: list[str] | None = None, variant_fields: tuple[str, ...] = ()) -> DataFrame:
     """Add ``line_kind`` (blank, object, not_object, not_json) and ``raw``.
 
     ``raw`` is a struct of the requested top-level keys as text (default: the
-    17 declared raw fields); it is meaningful only for ``object`` lines.
+    17 declared raw fields; keys in ``variant_fields`` as variants); it is
+    meaningful only for ``object`` lines.
 
     The parse runs inside a one-row ``inline`` generator. Catalyst never pushes
     a filter on generator output below the generator, so later filters (on the
@@ -31,7 +32,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line",
     """
     fields = list(fields or RAW_FIELDS)
     trimmed = trim_ws(F.col(line_col))
-    probe = F.struct(trimmed.alias("_trimmed"), parse_object(trimmed, fields).alias("_parsed"),
+    probe = F.struct(trimmed.alias("_trimmed"), parse_object(trimmed, fields, variant_fields).alias("_parsed"),
                      one_value(trimmed).alias("_one"))
     staged = lines.select("*", F.inline(F.array(probe)))
     kind = line_kind_from(F.col("_trimmed"), F.col("_parsed"), F.col("_one"))
