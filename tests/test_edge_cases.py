@@ -146,3 +146,16 @@ def test_validation_rules(lines):
     assert v[15] == ["product_price"]
     assert v[18] == ["event_type"]
     assert v[35] == ["product_price", "quantity"]
+
+
+def test_optional_string_field_keeps_only_strings(spark):
+    from pyspark.sql import functions as F
+
+    from clickflow.functions.json_lines import json_string
+    from clickflow.operators.parse import RAW, classify_lines
+    values = ['{"referrer": "https://ref.example"}', '{"referrer": ""}', '{"referrer": 5}',
+              '{"referrer": null}', '{}', '{"referrer": {"a": 1}}', '{"referrer": "\\u00e9"}']
+    df = spark.createDataFrame([(v,) for v in values], "line string")
+    got = [r[0] for r in classify_lines(df, fields=["referrer"], variant_fields=("referrer",))
+           .select(json_string(F.col(RAW)["referrer"])).collect()]
+    assert got == ["https://ref.example", "", None, None, None, None, "é"]
