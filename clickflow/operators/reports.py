@@ -62,6 +62,15 @@ def daily_revenue(events: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("year"), F.desc_nulls_last("month"), F.desc_nulls_last("day")))
 
 
+def daily_category_revenue(events: DataFrame) -> DataFrame:
+    """Purchases and revenue per partition date and product category, newest first."""
+    return (events.where(_is_type(PURCHASE))
+            .groupBy("year", "month", "day", "product_category")
+            .agg(F.count(F.lit(1)).alias("purchase_count"), F.sum("revenue").alias("total_revenue"))
+            .orderBy(F.desc_nulls_last("year"), F.desc_nulls_last("month"), F.desc_nulls_last("day"),
+                     F.desc_nulls_last("total_revenue"), F.asc_nulls_first("product_category")))
+
+
 _PRODUCT_KEYS = ["product_id", "product_name", "product_category"]
 
 

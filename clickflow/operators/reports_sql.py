@@ -235,6 +235,14 @@ WHERE rank <= 3
 ORDER BY date ASC NULLS FIRST, rank
 """
 
+DAILY_CATEGORY_REVENUE_SQL = """
+SELECT year, month, day, product_category, count(*) AS purchase_count, sum(revenue) AS total_revenue
+FROM curated_history WHERE event_type = 'purchase'
+GROUP BY year, month, day, product_category
+ORDER BY year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST,
+         total_revenue DESC NULLS LAST, product_category ASC NULLS FIRST
+"""
+
 # Report name → reference SQL, for the reports that have one.
 REPORT_SQL = {
     "events_by_type": EVENTS_BY_TYPE_SQL,
@@ -262,4 +270,5 @@ REPORT_SQL = {
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "cart_abandonment": CART_ABANDONMENT_SQL,
     "top_products_per_day": TOP_PRODUCTS_PER_DAY_SQL,
+    "daily_category_revenue": DAILY_CATEGORY_REVENUE_SQL,
 }

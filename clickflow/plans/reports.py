@@ -103,6 +103,10 @@ def product_funnel(spark: SparkSession, tables: str) -> DataFrame:
     return rep.product_funnel(curated_history(spark, tables))
 
 
+def daily_category_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    return rep.daily_category_revenue(curated_history(spark, tables))
+
+
 def top_products_per_day(spark: SparkSession, tables: str) -> DataFrame:
     return rep.top_products_per_day(curated_history(spark, tables))
 
