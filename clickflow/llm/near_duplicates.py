@@ -14,7 +14,7 @@ joins nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.alignment import edit_distance
 from clickflow.llm.components import component_labels
-from clickflow.llm.storage import stored, table
+from clickflow.llm.storage import Scratch, stored, table
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -137,41 +137,47 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     other near-duplicates. A null text is alone in its class; a null doc_id has a
     null class. Rows that share a doc_id are one document. Other columns are ignored.
     """
+    with Scratch(docs.sparkSession) as scratch:
+        return stored(_classes(docs, similarity, scratch.stored))
+
+
+def _classes(docs: DataFrame, similarity: float, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     found = stored(sketches(docs).where("doc_id is not null"))
     # One document stands for its exact copies.
     firsts = stored(found.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     bands = found.select("doc_id", "n_words", "keys").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         F.explode("keys").alias("key"), "doc_id", "n_words")
     common = stored(bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    shared = stored(bands.join(common, "key"))
-    words = stored(found.select("doc_id", "words").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"))
-    members = shared.withColumn("class", F.col("doc_id"))
-    links = None
-    round_ = 0
+    members = stored(bands.join(common, "key").withColumn("class", F.col("doc_id")))
+    words = stored(found.select("doc_id", "words").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    merges, round_ = [], 0
     while True:
         chosen = F.struct("doc_id", "class", "n_words")
-        centres = members.groupBy("key").agg(
-            F.min_by(chosen, F.xxhash64("doc_id", F.lit(round_)) if round_ else F.col("doc_id")).alias("centre"),
-            F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key", "centre")
+        order = F.xxhash64("doc_id", F.lit(round_)) if round_ else F.col("doc_id")
+        centres = members.groupBy("key").agg(F.min_by(chosen, order).alias("centre"), F.min("class").alias("low"), F.max("class").alias("high"))
+        # Keys whose documents are all of one class are done with.
+        apart = stored(members.join(stored(centres.where("low < high").select("key", "centre")), "key"))
         alike = F.least("n_words", "centre.n_words") >= similarity * F.greatest("n_words", "centre.n_words")
-        pairs = members.join(stored(centres), "key").where((F.col("class") != F.col("centre.class")) & alike)
-        # One pair for each two classes of a band is enough to join them.
-        pairs = pairs.groupBy("key", "class", F.col("centre.class").alias("other")).agg(
-            F.min("doc_id").alias("a"), F.min("centre.doc_id").alias("b")).select("a", "b", "class", "other").distinct()
-        joined = stored(aligned(pairs, words, similarity).select(F.col("class").alias("a"), F.col("other").alias("b")).distinct())
-        if joined.isEmpty():
+        pair = F.struct(F.col("centre.class").alias("other"), F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
+        # The first round compares each document with one centre, which joins large
+        # groups at little cost; the later ones compare all classes that still meet.
+        sides = ["class", F.col("centre.class").alias("of")] if round_ else ["class"]
+        pairs = apart.where((F.col("class") != F.col("centre.class")) & alike).groupBy(*sides).agg(F.min(pair).alias("pair")).select("pair.*", "class")
+        joined = stored(aligned(pairs, words, similarity).select(F.col("class").alias("a"), F.col("other").alias("b")))
+        if not joined.isEmpty():
+            labels = component_labels(joined, stored)
+            merges.append(labels)
+            members = apart.join(labels, apart["class"] == labels.item, "left").select(
+                "key", "doc_id", "n_words", F.coalesce("label", "class").alias("class"))
+            members = stored(members)
+        elif round_:
             break
-        links = joined if links is None else links.union(joined)
-        labels = component_labels(links)
-        members = stored(shared.join(labels, shared.doc_id == labels.item, "left").select(
-            "key", "doc_id", "n_words", F.coalesce("label", "doc_id").alias("class")))
         round_ += 1
     classes = found.select("doc_id", "digest").join(firsts.where("copies > 1"), "digest", "left").select(
-        "doc_id", F.coalesce("first", "doc_id").alias("first"))
-    if links is not None:
-        classes = classes.join(labels, classes["first"] == labels.item, "left").select("doc_id", F.coalesce("label", "first").alias("first"))
-    without_id = docs.where("doc_id is null").select(F.lit(None).cast("long"), F.lit(None).cast("long"))
-    return classes.select("doc_id", F.col("first").alias("class_id")).union(without_id)
+        "doc_id", F.coalesce("first", "doc_id").alias("class_id"))
+    for labels in merges:
+        classes = classes.join(labels, classes.class_id == labels.item, "left").select("doc_id", F.coalesce("label", "class_id").alias("class_id"))
+    return classes.union(docs.where("doc_id is null").select(F.lit(None).cast("long"), F.lit(None).cast("long")))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

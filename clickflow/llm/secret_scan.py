@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.storage import stored, table
+from clickflow.llm.storage import table
 
 _VALUE = "A-Za-z0-9+/_.=-"
 #: By kind, in the order in which spans of equal start are listed: pattern, group that counts, least length of the group.
@@ -151,14 +151,14 @@ def find_secrets(docs: DataFrame, keep: list[str] | None = None, false_share: fl
     """
     text = F.coalesce("text", F.lit(""))
     strings = _spans(text, _TOKEN, 1, BANDS[0], F.lit(KINDS.index(RANDOM)))
-    matched = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.concat(*[format_spans(text, kind) for kind in FORMATS]).alias("known"), strings.alias("strings"))
-    free = F.filter("strings", lambda x: ~F.exists("known", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    found = stored(matched.select("row", "known", F.transform(free, lambda x: F.struct(x.alias("span"), randomness(x["value"]).alias("p"))).alias("tested")))
     # A string that many texts repeat counts once for the bands.
-    distinct = found.select(F.explode("tested").alias("test")).select("test.span.value", "test.p").distinct()
-    needed = F.array(*map(F.lit, needed_p_values(distinct, false_share)))
-    random = F.filter("tested", lambda x: x["p"] >= F.get(needed, _band(F.length(x["span"]["value"]))))
-    return found.select("row", F.array_sort(F.concat("known", F.transform(random, lambda x: x["span"]))).alias("secrets"))
+    distinct = docs.select(F.explode(strings).alias("span")).select("span.value").distinct()
+    needed = F.array(*map(F.lit, needed_p_values(distinct.select("value", randomness(F.col("value")).alias("p")), false_share)))
+    matched = docs.select(
+        F.struct(*(keep or docs.columns)).alias("row"), F.concat(*[format_spans(text, kind) for kind in FORMATS]).alias("known"), strings.alias("strings"))
+    free = F.filter("strings", lambda x: ~F.exists("known", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    random = F.filter(free, lambda x: randomness(x["value"]) >= F.get(needed, _band(F.length(x["value"]))))
+    return matched.select("row", F.array_sort(F.concat("known", random)).alias("secrets"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
