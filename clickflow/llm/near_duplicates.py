@@ -150,7 +150,7 @@ def _classes(docs: DataFrame, similarity: float, stored: Callable[[DataFrame], D
     common = stored(bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
     members = stored(bands.join(common, "key").withColumn("class", F.col("doc_id")))
     words = stored(found.select("doc_id", "words").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    merges, round_ = [], 0
+    merges, tried, round_ = [], None, 0
     while True:
         chosen = F.struct("doc_id", "class", "n_words")
         order = F.xxhash64("doc_id", F.lit(round_)) if round_ else F.col("doc_id")
@@ -162,7 +162,12 @@ def _classes(docs: DataFrame, similarity: float, stored: Callable[[DataFrame], D
         # The first round compares each document with one centre, which joins large
         # groups at little cost; the later ones compare all classes that still meet.
         sides = ["class", F.col("centre.class").alias("of")] if round_ else ["class"]
-        pairs = apart.where((F.col("class") != F.col("centre.class")) & alike).groupBy(*sides).agg(F.min(pair).alias("pair")).select("pair.*", "class")
+        meetings = apart.where((F.col("class") != F.col("centre.class")) & alike)
+        if tried is not None:  # two texts are compared once
+            meetings = meetings.withColumns({"x": F.least("doc_id", "centre.doc_id"), "y": F.greatest("doc_id", "centre.doc_id")}).join(tried, ["x", "y"], "left_anti")
+        pairs = stored(meetings.groupBy(*sides).agg(F.min(pair).alias("pair")).select("pair.*", "class"))
+        compared = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
+        tried = compared if tried is None else tried.union(compared)
         joined = stored(aligned(pairs, words, similarity).select(F.col("class").alias("a"), F.col("other").alias("b")))
         if not joined.isEmpty():
             labels = component_labels(joined, stored)
