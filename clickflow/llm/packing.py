@@ -96,7 +96,16 @@ def _best_pair(left: np.ndarray, gap: int) -> tuple[int, int]:
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """Best-two-fit over counts of lengths: the pieces' lengths of each kind of sequence, and how many are of it."""
+    """The pieces' lengths of each kind of sequence, and how many are of it.
+
+    Best-two-fit, unless filling greedily alone takes fewer sequences.
+    """
+    plans = (plan_kinds(histogram, capacity, replace) for replace in (True, False))
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def plan_kinds(histogram: dict[int, int], capacity: int, replace: bool) -> list[tuple[list[int], int]]:
+    """Fill sequences greedily from counts of lengths and, with `replace`, exchange their smallest pieces for two."""
     left = np.zeros(capacity + 1, np.int64)
     for length, count in histogram.items():
         left[length] = count
@@ -105,7 +114,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[list[
         trial = left.copy()
         bin_ = _greedy(trial, capacity)
         gap = capacity - sum(bin_)
-        while gap and trial.any():
+        while replace and gap and trial.any():
             smallest = bin_[-1]
             pair = _best_pair(trial, gap + smallest)
             if sum(pair) <= smallest:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -29,25 +30,30 @@ def test_packing_places_every_token_once_without_gaps(odd_docs, no_docs):
 def test_plan_equals_packing_one_sequence_after_the_other():
     rng = np.random.default_rng(7)
     histogram = dict(zip(*map(np.ndarray.tolist, np.unique(rng.integers(1, 65, 3000), return_counts=True))))
-    planned = packing.plan_sequences(histogram, 64)
+    planned = packing.plan_kinds(histogram, 64, replace=True)
     one_by_one, left = [], dict(histogram)
     while left:
-        bin_ = packing.plan_sequences(left, 64)[0][0]
+        bin_ = packing.plan_kinds(left, 64, replace=True)[0][0]
         one_by_one.append(bin_)
         for length in bin_:
             left[length] -= 1
             if not left[length]:
                 del left[length]
     assert [bin_ for bin_, repeats in planned for _ in range(repeats)] == one_by_one
-    # Best-fit decreasing: each piece into the fullest sequence that has room.
+
+
+def test_plan_takes_no_more_sequences_than_best_fit_decreasing():
+    lengths = np.random.default_rng(7).integers(1, 65, 3000).tolist()
+    # Each piece into the fullest sequence that has room.
     room = []
-    for length in sorted((k for k, n in histogram.items() for _ in range(n)), reverse=True):
+    for length in sorted(lengths, reverse=True):
         fitting = [i for i, free in enumerate(room) if free >= length]
         if fitting:
             room[min(fitting, key=room.__getitem__)] -= length
         else:
             room.append(64 - length)
-    assert len(one_by_one) <= len(room)
+    planned = packing.plan_sequences(Counter(lengths), 64)
+    assert sum(repeats for _, repeats in planned) <= len(room)
 
 
 def test_two_pieces_replace_the_smallest_if_they_fill_more():
