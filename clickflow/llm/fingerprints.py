@@ -131,7 +131,7 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(mark, "doc_id long, n_chars long, fingerprint string")
 
 
-def with_next_document(docs: DataFrame, rows_per_part: int = 20_000) -> DataFrame:
+def with_next_document(docs: DataFrame, rows_per_part: int = 5_000) -> DataFrame:
     """Documents dealt into parts of neighbouring ids, for tasks that need each one's successor.
 
     The order is by falling doc_id, null last, equal ids by text; the first
