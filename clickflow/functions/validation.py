@@ -16,7 +16,7 @@ from clickflow.schema import DEVICE_TYPES, EVENT_TYPES
 # Rule names in the order violations are listed.
 RULES = ["event_id", "timestamp", "product_price", "quantity", "event_type", "device_type"]
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def _numeric_or_null(raw: Column) -> Column:

@@ -16,7 +16,8 @@ def _has_id() -> Column:
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per non-empty event id: the earliest, ties broken on the other columns.
 
-    Rows without an id (NULL or '') are all kept. The winner per id is the
+    Rows without an id (NULL or '') are all kept: each gets a number of its own
+    to group by, so one aggregation reads the input once. The winner per id is the
     minimum of a struct ordered as (timestamp is NULL, timestamp, remaining
     columns in table order); struct ordering puts NULL fields first, as
     required for the tie-break. ``min`` is a partial aggregate, so an id that
@@ -26,11 +27,9 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     key = F.struct(F.col("event_timestamp").isNull().alias("_ts_null"),
                    F.col("event_timestamp").alias("event_timestamp"),
                    *[F.col(c) for c in others])
-    winners = (events.where(_has_id()).groupBy("event_id").agg(F.min(key).alias("w"))
-               .select("event_id", *[F.col("w")[c].alias(c) for c in ["event_timestamp", *others]])
-               .select(*CURATED_COLUMNS))
-    keep_all = events.where(F.coalesce(F.col("event_id"), F.lit("")) == F.lit("")).select(*CURATED_COLUMNS)
-    return winners.unionByName(keep_all)
+    numbered = events.select(*CURATED_COLUMNS, F.when(~_has_id(), F.monotonically_increasing_id()).alias("_row"))
+    winners = numbered.groupBy("event_id", "_row").agg(F.min(key).alias("w"))
+    return winners.select("event_id", *[F.col("w")[c].alias(c) for c in ["event_timestamp", *others]]).select(*CURATED_COLUMNS)
 
 
 def pii_scan(events: DataFrame) -> DataFrame:

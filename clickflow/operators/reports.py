@@ -360,3 +360,22 @@ def revenue_reconciliation(events: DataFrame, rel_tol: float = 1e-9) -> DataFram
     spread = F.greatest(*vals) - F.least(*vals)
     return both.select("daily_total", "browser_total", "weekday_total",
                        (spread <= F.lit(rel_tol) * hi).alias("agree"))
+
+
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen in a week (from Monday, UTC), how many were active in each later week.
+
+    Events are reduced to (user, week) first, so a busy user is a few rows when
+    the cohorts are counted.
+    """
+    # Days since 1970 in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_timestamp") / 86_400).cast("int"))
+    weeks = (events.where(F.col("event_timestamp").isNotNull() & (F.col("user_id") != F.lit("")))
+             .groupBy("user_id", F.date_sub(day, F.weekday(day)).alias("week")).agg(F.lit(1).alias("_one")))
+    by_user = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"), F.collect_list("week").alias("weeks"))
+    active = by_user.select("cohort_week", F.explode("weeks").alias("week"))
+    counts = active.groupBy("cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    cohorts = counts.where("week_no = 0").select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return counts.join(cohorts, "cohort_week").select(
+        "cohort_week", "week_no", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))

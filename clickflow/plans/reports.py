@@ -82,12 +82,7 @@ def monthly_category_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return rep.monthly_category_revenue(curated_history(spark, tables), "2026", "01")
 
 
-# The event id the lookup job fetches when none is given: an id stored three
-# times in the sample history, so the lookup shows repeats coming back whole.
-DEFAULT_LOOKUP_ID = "7384a41e-075a-4478-b39b-0004c02b236f"
-
-
-def lookup_event(spark: SparkSession, tables: str, event_id: str = DEFAULT_LOOKUP_ID) -> DataFrame:
+def lookup_event(spark: SparkSession, tables: str, event_id: str) -> DataFrame:
     return rep.lookup_event(curated_history(spark, tables), event_id)
 
 
@@ -153,3 +148,7 @@ def pii_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def fill_defaults(spark: SparkSession, tables: str) -> DataFrame:
     return _fill_defaults(curated_history(spark, tables))
+
+
+def weekly_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return rep.weekly_retention(curated_history(spark, tables))

@@ -155,7 +155,8 @@ def export_csv(report: DataFrame, path: str) -> None:
     """
     (report.write.mode("errorifexists")
      .option("header", True).option("nullValue", "").option("emptyValue", '""')
-     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path))
+     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 # Marker the reader substitutes for unquoted empty fields; it never occurs in data,
@@ -167,4 +168,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV written by :func:`export_csv`, keeping NULL and '' apart."""
     return (spark.read.schema(schema).option("header", True).option("nullValue", _UNQUOTED_EMPTY)
             .option("emptyValue", "").option("quote", '"').option("escape", '"')
-            .option("encoding", "UTF-8").csv(path))
+            .option("encoding", "UTF-8").option("multiLine", True).csv(path))

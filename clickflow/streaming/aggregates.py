@@ -23,7 +23,7 @@ from clickflow.functions.timestamps import parse_iso_timestamp
 from clickflow.operators.landed import finalize_metrics, minute_start
 from clickflow.operators.parse import KIND, classify_lines
 from clickflow.sources.landed import object_key_of, split_lines
-from clickflow.streaming.ingest import curated_rows, stream_object_lines
+from clickflow.streaming.ingest import NO_AGE_LIMIT, curated_rows, stream_object_lines
 
 
 def _overwrite_sink(path: str):
@@ -83,7 +83,7 @@ def start_ingest_metrics(spark: SparkSession, raw_root: str, listing: DataFrame
     a marker row per object with one row per line.
     """
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("recursiveFileLookup", True).load(raw_root))
+             .option("recursiveFileLookup", True).option("maxFileAge", NO_AGE_LIMIT).load(raw_root))
     keyed = files.select(object_key_of(F.col("path"), raw_root).alias("object_key"),
                          _file_text(F.col("content"), F.col("path").endswith(".gz")).alias("text"),
                          F.col("modificationTime"), F.col("length"))
