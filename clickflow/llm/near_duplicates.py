@@ -7,9 +7,9 @@ alignment of the whole texts decides: at most a fifth of the longer text's words
 may differ. Documents linked directly or through others form a class.
 
 Large groups never meet in one place: copies are reduced to one document first,
-and in every band all others are compared with one centre. Where documents of a
-band are still apart, the next round takes another centre; the rounds end when one
-joins nothing.
+then each document is compared with one centre that it shares most bands with.
+Documents still apart are compared with several centres of each band, and last
+with the centres of those that agree with them in two bands.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from clickflow.llm.storage import Scratch, stored, table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 32
+#: Documents of a band that all others of the band are compared with, once large groups are joined.
+CENTRES = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _SEEDS = np.random.default_rng(5).integers(0, 2**64, BANDS, np.uint64)
@@ -147,44 +149,59 @@ def _classes(docs: DataFrame, similarity: float, stored: Callable[[DataFrame], D
     firsts = stored(found.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     bands = found.select("doc_id", "n_words", "keys").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         F.explode("keys").alias("key"), "doc_id", "n_words")
-    common = stored(bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    common = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = stored(bands.join(common, "key").withColumn("class", F.col("doc_id")))
     words = stored(found.select("doc_id", "words").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    merges, tried, round_ = [], None, 0
-    while True:
-        chosen = F.struct("doc_id", "class", "n_words")
-        order = F.xxhash64("doc_id", F.lit(round_)) if round_ else F.col("doc_id")
-        centres = members.groupBy("key").agg(F.min_by(chosen, order).alias("centre"), F.min("class").alias("low"), F.max("class").alias("high"))
-        # Keys whose documents are all of one class are done with.
-        apart = stored(members.join(stored(centres.where("low < high").select("key", "centre")), "key"))
-        alike = F.least("n_words", "centre.n_words") >= similarity * F.greatest("n_words", "centre.n_words")
-        pair = F.struct(F.col("centre.class").alias("other"), F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
-        # The first round compares each document with one centre, which joins large
-        # groups at little cost; the later ones compare all classes that still meet.
-        sides = ["class", F.col("centre.class").alias("of")] if round_ else ["class"]
-        meetings = apart.where((F.col("class") != F.col("centre.class")) & alike)
-        if tried is not None:  # two texts are compared once
-            meetings = meetings.withColumns({"x": F.least("doc_id", "centre.doc_id"), "y": F.greatest("doc_id", "centre.doc_id")}).join(tried, ["x", "y"], "left_anti")
-        pairs = stored(meetings.groupBy(*sides).agg(F.min(pair).alias("pair")).select("pair.*", "class"))
-        compared = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
-        tried = compared if tried is None else tried.union(compared)
-        joined = stored(aligned(pairs, words, similarity).select(F.col("class").alias("a"), F.col("other").alias("b")))
-        if not joined.isEmpty():
-            labels = component_labels(joined, stored)
-            merges.append(labels)
-            members = apart.join(labels, apart["class"] == labels.item, "left").select(
-                "key", "doc_id", "n_words", F.coalesce("label", "class").alias("class"))
-            members = stored(members)
-        elif round_:
-            break
-        round_ += 1
+
+    # Each document with the centre that it meets in most bands: joins large groups at little cost.
+    met = _meetings(members, 1, similarity).groupBy("a").agg(F.mode("b", True).alias("b"))
+    tried = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = stored(aligned(tried, words, similarity))
+    labels = component_labels(links, stored)
+    # What is still apart: with several centres of each band, then with those that share two bands.
+    for group, centres in ((lambda rows: rows, CENTRES), (_in_two_bands, 1)):
+        members = stored(_apart(members, labels))
+        met = _meetings(group(members), centres, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        fresh = stored(met.join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(fresh)
+        links = links.union(stored(aligned(fresh, words, similarity)))
+        labels = component_labels(links, stored)
+
     classes = found.select("doc_id", "digest").join(firsts.where("copies > 1"), "digest", "left").select(
         "doc_id", F.coalesce("first", "doc_id").alias("class_id"))
-    for labels in merges:
-        classes = classes.join(labels, classes.class_id == labels.item, "left").select("doc_id", F.coalesce("label", "class_id").alias("class_id"))
+    classes = classes.join(labels, classes.class_id == labels.item, "left").select("doc_id", F.coalesce("label", "class_id").alias("class_id"))
     return classes.union(docs.where("doc_id is null").select(F.lit(None).cast("long"), F.lit(None).cast("long")))
 
 
+def _meetings(members: DataFrame, centres: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a document and a centre of one of its keys, of different classes and similar length.
+
+    A key's documents are dealt into as many parts as it may have centres; the
+    least doc_id of a part is a centre.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(centres))
+    least = members.groupBy("key", part.alias("part")).agg(F.min(F.struct("doc_id", "class", "n_words")).alias("centre"))
+    of_key = least.groupBy("key").agg(F.collect_list("centre").alias("centres"))
+    met = members.join(of_key, "key").select("doc_id", "class", "n_words", F.explode("centres").alias("centre"))
+    alike = F.least("n_words", "centre.n_words") >= similarity * F.greatest("n_words", "centre.n_words")
+    return met.where((F.col("class") != F.col("centre.class")) & alike).select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
+
+
+def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members with their present class, less the keys whose documents are all of one class."""
+    now = members.drop("class").join(labels, members.doc_id == labels.item, "left").select(
+        "key", "doc_id", "n_words", F.coalesce("label", "doc_id").alias("class"))
+    mixed = now.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return now.join(mixed.select("key"), "key")
+
+
+def _in_two_bands(members: DataFrame) -> DataFrame:
+    """Members under keys made of two of their keys, up to four places apart in order."""
+    keys = members.groupBy("doc_id", "n_words", "class").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    pairs = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 2, F.lit(4)), lambda y: F.xxhash64(x, y))))
+    return keys.select(F.explode(pairs).alias("key"), "doc_id", "n_words", "class")
+
+
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(table(spark, tables_dir, "documents"))
