@@ -49,10 +49,10 @@ def refresh_daily_report(spark: SparkSession, report_path: str, table_path: str,
     Dynamic partition overwrite replaces exactly the date partitions present
     in the recomputed rows; all other report rows stay as written.
     """
-    touched = changes.select(*PARTITION_COLUMNS).distinct()
-    table = curated_table.read(spark, table_path)
-    cond = [table[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS]
-    recomputed = daily_revenue(table.join(touched, cond, "left_semi"))
+    # One value per day; as a filter on the partition columns they select the folders to read.
+    date = F.concat_ws("/", *[F.coalesce(c, F.lit("")) for c in PARTITION_COLUMNS])
+    touched = [row.touched for row in changes.select(date.alias("touched")).distinct().collect()]
+    recomputed = daily_revenue(curated_table.read(spark, table_path).where(date.isin(touched)))
     (recomputed.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(report_path))
 

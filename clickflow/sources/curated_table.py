@@ -104,8 +104,9 @@ def compact(spark: SparkSession, name: str, new_path: str, target_file_bytes: in
     """Rewrite a catalog table into few files of at most ``target_file_bytes`` per date.
 
     The current files are sized per partition from file metadata (one small row
-    per date); each date gets ``ceil(bytes / target)`` hash buckets and every
-    (date, bucket) is written by one task. The rewrite goes to ``new_path``;
+    per date); each date gets hash buckets of half the target size, which leaves
+    room for uneven ones, and every (date, bucket) is written by one task. The
+    rewrite goes to ``new_path``;
     then each partition is repointed to its new folder with one metadata
     change, so a reader by name sees a partition's old or new files, never a
     mix, and never a partition with rows missing or doubled. The old files
@@ -116,7 +117,7 @@ def compact(spark: SparkSession, name: str, new_path: str, target_file_bytes: in
                          F.col("_metadata.file_size").alias("s")).distinct()
     sizes = files.groupBy(*PARTITION_COLUMNS).agg(F.sum("s").alias("bytes"))
     buckets = sizes.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_COLUMNS],
-                           F.greatest(F.ceil(F.col("bytes") / F.lit(target_file_bytes)), F.lit(1)).alias("n"))
+                           F.greatest(F.ceil(2 * F.col("bytes") / F.lit(target_file_bytes)), F.lit(1)).alias("n"))
     cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in PARTITION_COLUMNS]
     # One row per date partition: bounded by the number of days, not by the data.
     tagged = table.join(F.broadcast(buckets), cond, "left")

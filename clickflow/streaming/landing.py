@@ -16,6 +16,7 @@ from __future__ import annotations
 import gzip
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +34,19 @@ LANDED_FILE_SCHEMA = T.StructType([
     T.StructField("lines", T.LongType()), T.StructField("bytes", T.LongType())])
 
 
+def file_system(root: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a root and the path there; takes the URIs that Spark takes (``s3a:``, ``file:/``) and plain paths."""
+    scheme, colon, path = root.partition(":")
+    if not colon or "/" in scheme:
+        return pafs.LocalFileSystem(), root
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + path.lstrip("/")
+    return pafs.FileSystem.from_uri(f"s3:{path}" if scheme in ("s3a", "s3n") else root)
+
+
 def _writer(root: str, flush_bytes: int, batch_id: int):
     def write(group: pd.DataFrame) -> pd.DataFrame:
-        import pyarrow.fs as pafs
-
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        fs, base = file_system(root)
         first = group.iloc[0]
         folder = f"{base.rstrip('/')}/year={first['year']}/month={first['month']}/day={first['day']}"
         fs.create_dir(folder, recursive=True)

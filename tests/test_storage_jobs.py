@@ -296,3 +296,10 @@ def test_metrics_stream_from_file_metadata(spark, tmp_path, src):
     exp = {(r.window_start, r.objects, r.records, r.rejected) for r in ingest_metrics(
         spark.read.parquet(f"{src['dir']}/landed_lines.parquet"), listing).collect()}
     assert got == exp
+
+
+def test_landing_roots_of_every_form():
+    from pyarrow.fs import LocalFileSystem
+    for root in ("/zone/raw", "file:/zone/raw", "file:///zone/raw"):
+        found, path = landing.file_system(root)
+        assert isinstance(found, LocalFileSystem) and path == "/zone/raw"
