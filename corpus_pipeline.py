@@ -38,8 +38,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences: doc_id, piece, start, length, sequence_id, offset."""
-    return pack_pieces(token_pieces(docs).drop("ids"))
+    """Place every document's tokens in training sequences: doc_id, piece, start, length, ids, sequence_id, offset.
+
+    `packing.sequences` joins the pieces of each sequence.
+    """
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [

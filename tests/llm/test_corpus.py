@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickflow.llm import components, mixing, near_duplicates, nearest, packing, url_filter
 from clickflow.llm.alignment import banded_distance, edit_distance
+from clickflow.llm.tokens import byte_bpe, default_vocabulary
 
 
 def test_packing_places_every_token_once_without_gaps(odd_docs, no_docs):
@@ -27,6 +29,17 @@ def test_packing_places_every_token_once_without_gaps(odd_docs, no_docs):
     assert packing.pack_pieces(packing.token_pieces(no_docs)).isEmpty()
 
 
+def test_last_stage_returns_the_tokens_of_every_document(spark, odd_docs):
+    packed = corpus_pipeline.STAGES[-1][1](spark, odd_docs, "")
+    found = {}
+    for row in sorted(packed.where("doc_id != 8").collect(), key=lambda row: (row.doc_id, row.piece)):
+        found[row.doc_id] = found.get(row.doc_id, b"") + bytes(row.ids)
+    encoder = byte_bpe(default_vocabulary())
+    texts = {row.doc_id: row.text or "" for row in odd_docs.where("doc_id != 8").collect()}
+    assert {i: np.frombuffer(ids, "<u4").tolist() for i, ids in found.items()} == {i: [*encoder.ids(text).tolist(), 2] for i, text in texts.items()}
+    assert sum(len(row.ids) for row in packing.sequences(packed).collect()) == 4 * sum(row.length for row in packed.collect())
+
+
 def test_plan_equals_packing_one_sequence_after_the_other():
     rng = np.random.default_rng(7)
     histogram = dict(zip(*map(np.ndarray.tolist, np.unique(rng.integers(1, 65, 3000), return_counts=True))))
