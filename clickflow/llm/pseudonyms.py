@@ -135,14 +135,17 @@ def _email(value: str, key: bytes, back: bool) -> str:
     return "".join(reversed(fresh)) + "@" + domain
 
 
-#: Formats by kind. Each begins at a character that ordinary words lack or seldom follow.
-PATTERN = re.compile(
-    r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    r"|(?<![\d.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\d]|\.\d)"
-    r"|(?<![\d-])(?P<date>\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d-])"
-    r"|(?<![\d-])(?P<social>\d{3}-\d\d-\d{4})(?![\d-])"
-    r"|(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)"
-    r"|(?<!\d)(?P<phone>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|(?<=\+1)\d{10})(?!\d)", re.ASCII)
+#: Kinds and formats, in the order they are tried where several begin. Each begins at a character that ordinary words lack or seldom follow.
+FORMATS = [(kind, re.compile(pattern, re.ASCII)) for kind, pattern in (
+    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"),
+    ("date", r"(?<![\d-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d-])"),
+    ("social", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"),
+    ("phone", r"(?<!\d)(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|(?<=\+1)\d{10})(?!\d)"),
+    ("card", r"(?<!\d)(?:\d{13,19}|\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5}))(?!\d)"))]
+PATTERN = re.compile("|".join(pattern.pattern for _, pattern in FORMATS), re.ASCII)
+#: Cards in any groups of digits, looked for between the values of other formats, which they could cut into.
+LOOSE_CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", re.ASCII)
 KINDS = ("email", "ip", "date", "social", "card", "phone")
 
 
@@ -158,16 +161,34 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     return _digits(value, {"social": _social, "card": _card, "phone": _phone}[kind], kind, key, back)
 
 
+def _values(text: str, start: int, end: int, key: bytes, pattern: re.Pattern, formats: list[tuple[str, re.Pattern]]) -> Iterator[tuple[int, int, str, str]]:
+    """Start, end, kind and pseudonym of the valid values between two positions; `pattern` finds where any of the formats begins."""
+    while begin := pattern.search(text, start, end):
+        start = begin.start() + 1  # a valid value may begin inside one that isn't
+        for kind, format_ in formats:
+            match = format_.match(text, begin.start(), end)
+            while match and (fresh := pseudonym(kind, match[0], key)) is None:
+                # The last group of digits may belong to another number.
+                match = format_.match(text, match.start(), match.start() + max(match[0].rfind(" "), match[0].rfind("-"), 0))
+            if match:
+                start = match.end()
+                yield match.start(), start, kind, fresh
+                break
+
+
 def pseudonymize(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and kind, start and end of each value replaced."""
-    spans, parts, end = [], [], 0
-    for match in PATTERN.finditer(text) if "@" in text or re.search(r"\d", text) else ():
-        fresh = pseudonym(match.lastgroup, match[0], key)
-        if fresh is not None:
-            spans.append((match.lastgroup, match.start(), match.end()))
-            parts += [text[end : match.start()], fresh]
-            end = match.end()
-    return "".join([*parts, text[end:]]), spans
+    if "@" not in text and not re.search(r"\d", text):
+        return text, []
+    values = list(_values(text, 0, len(text), key, PATTERN, FORMATS))
+    gaps = zip([0, *(value[1] for value in values)], [*(value[0] for value in values), len(text)])
+    values += [value for start, end in gaps for value in _values(text, start, end, key, LOOSE_CARD, [("card", LOOSE_CARD)])]
+    spans, parts, done = [], [], 0
+    for start, end, kind, fresh in sorted(values):
+        spans.append((kind, start, end))
+        parts += [text[done:start], fresh]
+        done = end
+    return "".join([*parts, text[done:]]), spans
 
 
 def pseudonymize_documents(docs: DataFrame, key: bytes) -> DataFrame:
