@@ -1,10 +1,11 @@
 """Mixing sources to target weights along a low-discrepancy schedule.
 
 Each source's documents are shuffled and laid end to end, again and again up to
-its target, and cut into blocks of equal length. The slots of the schedule take
-the golden ratio's points in the unit interval; cumulative target weights map
-each point to a source, and the source's n-th slot takes its n-th block. So every
-stretch of the mix, however short, holds the sources in nearly their weights.
+its target, and cut into blocks of equal length. A source's blocks stand at equal
+distances in the unit interval, begun at a point of the golden ratio's sequence,
+and the slots of the schedule take all blocks in that order. So every source gets
+all its blocks, and every stretch of the mix, however short, holds the sources in
+nearly their weights.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 1024
 #: Fraction of the golden ratio.
-GOLDEN = "0.6180339887498948482"
-_BINS = 4096
+GOLDEN = 0.6180339887498949
+#: Blocks that are laid out from one row, and ranges of the unit interval that are ranked apart.
+_RUN = 4096
+_BINS = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -57,32 +60,20 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
         "source", "source_no", "source_size", F.least(F.col("most").cast("double"), F.col("weight") * F.lit(rate)).alias("target"))
 
 
-def schedule(spark: SparkSession, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix's slots: slot, source_no, block (the slot's rank in its source), words.
 
-    The last slot of a source takes only what its target still lacks. A few slots
-    are drawn beyond the sum of targets, as the points share them out nearly, not
-    exactly, by weight.
+    The last slot of a source takes only what its target still lacks.
     """
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    if not total:
-        return spark.createDataFrame([], "slot long, source_no int, block long, words long")
-    n = int(total / block_words * 1.01) + 64 + 2 * targets.count()
-    up_to = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    ends = targets.where("target > 0").withColumn("hi", F.sum("target").over(up_to) / total)
-    shares = ends.withColumn("lo", F.coalesce(F.lag("hi").over(Window.orderBy("source_no")), F.lit(0.0)))
-    last = shares.agg(F.max("source_no")).first()[0]
-    shares = shares.withColumn("hi", F.when(F.col("source_no") == last, 1.0).otherwise(F.col("hi")))
-    shares = shares.withColumn("bin", F.explode(F.sequence(
-        F.floor(F.col("lo") * _BINS).cast("int"), F.least(F.floor(F.col("hi") * _BINS), F.lit(_BINS - 1)).cast("int"))))
-    point = F.expr(f"cast((cast(slot + 1 as decimal(18, 0)) * {GOLDEN}BD) % 1BD as double)")
-    slots = spark.range(n).select(F.col("id").alias("slot")).withColumn("point", point)
-    slots = slots.withColumn("bin", F.least(F.floor(F.col("point") * _BINS), F.lit(_BINS - 1)).cast("int"))
-    slots = slots.join(shares, "bin").where("point >= lo and point < hi")
-    slots = slots.select("slot", "source_no", "target", F.lit(1).cast("long").alias("one"), F.floor(F.col("slot") * 256 / n).alias("bucket"))
-    ranked = with_running_sum(slots, ["source_no"], "bucket", ["slot"], "one", "block")
-    words = F.least(F.lit(block_words), F.round("target").cast("long") - F.col("block") * block_words)
-    return ranked.withColumn("words", words).where("words > 0").select("slot", "source_no", "block", "words")
+    sources = targets.select("source_no", F.round("target").cast("long").alias("all_words")).where("all_words > 0")
+    sources = sources.withColumn("blocks", F.ceil(F.col("all_words") / block_words))
+    runs = sources.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1, F.lit(_RUN).cast("long"))))
+    blocks = runs.repartition("source_no", "first").withColumn("block", F.explode(F.sequence("first", F.least(F.col("first") + _RUN, "blocks") - 1)))
+    begin = (F.col("source_no") + 1) * GOLDEN % 1
+    placed = blocks.withColumn("point", (F.col("block") + begin) / F.col("blocks")).withColumns({
+        "bin": F.floor(F.col("point") * _BINS), "one": F.lit(1).cast("long"),
+        "words": F.least(F.lit(block_words), F.col("all_words") - F.col("block") * block_words)})
+    return with_running_sum(placed, [], "bin", ["point", "source_no"], "one", "slot").select("slot", "source_no", "block", "words")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
@@ -104,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     met = placed.withColumn("turn", F.explode(turns)).withColumn("begin", F.col("place") + F.col("turn") * F.col("source_size"))
     last = F.floor((F.col("begin") + F.greatest("size", F.lit(1)) - 1) / block_words)
     parts = met.withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / block_words), last)))
-    slots = schedule(docs.sparkSession, targets, block_words)
+    slots = schedule(targets, block_words)
     joined = parts.join(slots, ["source_no", "block"], "left")
     start = F.greatest(F.col("begin"), F.col("block") * block_words)
     end = F.least(F.col("begin") + F.col("size"), F.col("block") * block_words + F.col("words"))

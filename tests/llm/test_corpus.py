@@ -91,6 +91,19 @@ def test_mix_meets_its_targets_and_repeats_no_document_too_often(spark, odd_docs
     assert mixing.mix_sources(no_docs).isEmpty()
 
 
+def test_small_sources_keep_their_words_beside_a_large_one(spark):
+    rows = [(i, "w " * 500, "large") for i in range(400)] + [(1000 + i, "w " * 5, f"small{i}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, block_words=16)
+    sources = mixed.groupBy("source", "target").agg(F.sum("words").alias("taken")).collect()
+    assert len(sources) == 31 and all(abs(row.taken - row.target) <= 1 for row in sources)
+    slots = [row.slot for row in mixed.where("slot is not null").select("slot").distinct().collect()]
+    assert sorted(slots) == list(range(len(slots)))
+    # Every stretch of the mix holds small sources.
+    small = sorted(row.slot for row in mixed.where("source != 'large' and slot is not null").select("slot").distinct().collect())
+    assert max(b - a for a, b in zip([0, *small], [*small, len(slots)])) < len(slots) / 8
+
+
 def test_alignment_equals_the_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
