@@ -143,10 +143,11 @@ def with_next_document(docs: DataFrame, rows_per_part: int = 5_000) -> DataFrame
     ids = keyed.select("key")
     count = ids.count()
     parts = max(1, min(count // rows_per_part, 10_000))
-    # Upper ends of the parts: ids of documents, so that a part's first row is known by its id.
-    ends = sorted({*ids.approxQuantile("key", [i / parts for i in range(1, parts)], 0.2 / parts)}) if parts > 1 else []
-    most = ids.agg(F.max("key")).first()[0]
-    ends = [int(end) for end in ends if most is not None and int(end) < most] + ([most] if most is not None else [])
+    quantiles = ids.approxQuantile("key", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
+    # Quantiles are doubles, which large ids don't fit; the parts' upper ends are real ids, so that a part's first row is known by its id.
+    rough = F.array(*map(F.lit, sorted({*quantiles}))).cast("array<double>")
+    near = F.size(F.filter(rough, lambda bound: bound < F.col("key").cast("double")))
+    ends = sorted(row["end"] for row in ids.groupBy(near.alias("near")).agg(F.max("key").alias("end")).collect())
     bounds = F.array(*[F.lit(end).cast("long") for end in ends]) if ends else F.array().cast("array<long>")
     part = F.size(F.filter(bounds, lambda end: end < F.col("key")))
     following = F.when(F.array_contains(bounds, F.col("key")), F.pmod(part + 1, F.lit(max(len(ends), 1))))
