@@ -1,6 +1,6 @@
 """Near-duplicate documents by order MinHash and banded alignment.
 
-Of a document's five-word shingles, each labelled with its occurrence number, a
+Of a document's three-word shingles, each labelled with its occurrence number, a
 band takes the two with the least hashes and joins them in the order of the text.
 Documents that agree in a band are likely to be close in edit distance. An
 alignment of the whole texts decides: at most a fifth of the longer text's words
@@ -26,7 +26,7 @@ from clickflow.llm.alignment import edit_distance
 from clickflow.llm.components import component_labels
 from clickflow.llm.storage import Scratch, stored, table
 
-SHINGLE = 5
+SHINGLE = 3
 SIMILARITY = 0.8
 BANDS = 32
 #: Documents of a band that all others of the band are compared with, once large groups are joined.
@@ -135,7 +135,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """doc_id and class_id of every row; the class_id is the least doc_id of its class.
 
     Copies that differ only in case, punctuation and spacing are of one class, as
-    are texts without words if they are equal. Texts under five words have no
+    are texts without words if they are equal. Texts under three words have no
     other near-duplicates. A null text is alone in its class; a null doc_id has a
     null class. Rows that share a doc_id are one document. Other columns are ignored.
     """

@@ -150,6 +150,24 @@ def test_near_duplicates_join_copies_and_leave_others(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).isEmpty()
 
 
+def _replaced(rng, words, n):
+    """The text with n of its words, at any places, replaced by others."""
+    words = list(words)
+    for at in rng.sample(range(len(words)), n):
+        words[at] = "".join(rng.choices("klmnopqrst", k=6))
+    return " ".join(words)
+
+
+def test_near_duplicates_with_a_fifth_of_the_words_replaced(spark):
+    rng, rows = random.Random(13), []
+    for pair in range(400):
+        words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(200)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, _replaced(rng, words, 30 + pair % 11))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(row.class_id // 2 == row.doc_id // 2 for row in found)
+    assert sum(row.class_id < row.doc_id for row in found) >= 0.95 * 400
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     rng = np.random.default_rng(11)
     vectors = rng.integers(-50, 50, (400, 8)).astype(float)
