@@ -6,10 +6,10 @@ Documents that agree in a band are likely to be close in edit distance. An
 alignment of the whole texts decides: at most a fifth of the longer text's words
 may differ. Documents linked directly or through others form a class.
 
-Large groups never meet in one place: copies are reduced to one document first,
-then each document is compared with one centre that it shares most bands with.
-Documents still apart are compared with several centres of each band, and last
-with the centres of those that agree with them in two bands.
+Copies are reduced to one document first, then each document is compared with one
+centre that it shares most bands with, which joins most of a large group at little
+cost. All pairs of a band that are still apart are compared after that. Crowded
+bands are dealt into blocks of bounded size, and each two blocks meet in a task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.alignment import edit_distance
@@ -29,8 +29,10 @@ from clickflow.llm.storage import Scratch, stored, table
 SHINGLE = 3
 SIMILARITY = 0.8
 BANDS = 32
-#: Documents of a band that all others of the band are compared with, once large groups are joined.
-CENTRES = 4
+#: Bands of more documents are compared in blocks of about so many.
+CROWD = 16
+BLOCK = 1024
+_BINS = 512
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _SEEDS = np.random.default_rng(5).integers(0, 2**64, BANDS, np.uint64)
@@ -150,22 +152,22 @@ def _classes(docs: DataFrame, similarity: float, stored: Callable[[DataFrame], D
     bands = found.select("doc_id", "n_words", "keys").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         F.explode("keys").alias("key"), "doc_id", "n_words")
     common = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(bands.join(common, "key").withColumn("class", F.col("doc_id")))
+    members = stored(bands.join(common, "key"))
     words = stored(found.select("doc_id", "words").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     # Each document with the centre that it meets in most bands: joins large groups at little cost.
-    met = _meetings(members, 1, similarity).groupBy("a").agg(F.mode("b", True).alias("b"))
+    met = _meetings(members, similarity).groupBy("a").agg(F.mode("b", True).alias("b"))
     tried = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = stored(aligned(tried, words, similarity))
     labels = component_labels(links, stored)
-    # What is still apart: with several centres of each band, then with those that share two bands.
-    for group, centres in ((lambda rows: rows, CENTRES), (_in_two_bands, 1)):
-        members = stored(_apart(members, labels))
-        met = _meetings(group(members), centres, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        fresh = stored(met.join(tried, ["a", "b"], "left_anti"))
-        tried = tried.union(fresh)
-        links = links.union(stored(aligned(fresh, words, similarity)))
-        labels = component_labels(links, stored)
+    # What is still apart: all pairs of small bands, each once, then those of crowded bands.
+    members = stored(_apart(members, labels))
+    fresh = stored(_pairs(members.where(F.col("n") <= CROWD), similarity).join(tried, ["a", "b"], "left_anti"))
+    links = links.union(stored(aligned(fresh, words, similarity)))
+    labels = component_labels(links, stored)
+    crowded = stored(_apart(members.where(F.col("n") > CROWD), labels))
+    links = links.union(stored(links_in_blocks(crowded, words, similarity)))
+    labels = component_labels(links, stored)
 
     classes = found.select("doc_id", "digest").join(firsts.where("copies > 1"), "digest", "left").select(
         "doc_id", F.coalesce("first", "doc_id").alias("class_id"))
@@ -173,33 +175,85 @@ def _classes(docs: DataFrame, similarity: float, stored: Callable[[DataFrame], D
     return classes.union(docs.where("doc_id is null").select(F.lit(None).cast("long"), F.lit(None).cast("long")))
 
 
-def _meetings(members: DataFrame, centres: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of a document and a centre of one of its keys, of different classes and similar length.
+def _alike(n_words: Column, other: Column, similarity: float) -> Column:
+    return F.least(n_words, other) >= similarity * F.greatest(n_words, other)
 
-    A key's documents are dealt into as many parts as it may have centres; the
-    least doc_id of a part is a centre.
-    """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(centres))
-    least = members.groupBy("key", part.alias("part")).agg(F.min(F.struct("doc_id", "class", "n_words")).alias("centre"))
-    of_key = least.groupBy("key").agg(F.collect_list("centre").alias("centres"))
-    met = members.join(of_key, "key").select("doc_id", "class", "n_words", F.explode("centres").alias("centre"))
-    alike = F.least("n_words", "centre.n_words") >= similarity * F.greatest("n_words", "centre.n_words")
-    return met.where((F.col("class") != F.col("centre.class")) & alike).select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
+
+def _meetings(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a document and the centre of one of its keys, the least doc_id, of similar length."""
+    centres = members.groupBy("key").agg(F.min(F.struct("doc_id", "n_words")).alias("centre"))
+    met = members.join(centres, "key").where(F.col("doc_id") != F.col("centre.doc_id"))
+    return met.where(_alike(F.col("n_words"), F.col("centre.n_words"), similarity)).select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
 
 
 def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members with their present class, less the keys whose documents are all of one class."""
-    now = members.drop("class").join(labels, members.doc_id == labels.item, "left").select(
+    """Members with their present class and their key's number of documents `n`, less the keys whose documents are all of one class."""
+    now = members.select("key", "doc_id", "n_words").join(labels, members.doc_id == labels.item, "left").select(
         "key", "doc_id", "n_words", F.coalesce("label", "doc_id").alias("class"))
-    mixed = now.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    return now.join(mixed.select("key"), "key")
+    mixed = now.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).where("low < high")
+    return now.join(mixed.select("key", "n"), "key")
+
+
+def _pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs a < b of documents that share a key, of different classes and similar length."""
+    others = members.select("key", F.col("doc_id").alias("b"), F.col("n_words").alias("n_words_b"), F.col("class").alias("class_b"))
+    met = members.join(others, "key").where((F.col("doc_id") < F.col("b")) & (F.col("class") != F.col("class_b")))
+    return met.where(_alike(F.col("n_words"), F.col("n_words_b"), similarity)).select(F.col("doc_id").alias("a"), "b").distinct()
+
 
+def links_in_blocks(members: DataFrame, words: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) that join all near-duplicates which share a key and are of different classes.
 
-def _in_two_bands(members: DataFrame) -> DataFrame:
-    """Members under keys made of two of their keys, up to four places apart in order."""
-    keys = members.groupBy("doc_id", "n_words", "class").agg(F.array_sort(F.collect_set("key")).alias("keys"))
-    pairs = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 2, F.lit(4)), lambda y: F.xxhash64(x, y))))
-    return keys.select(F.explode(pairs).alias("key"), "doc_id", "n_words", "class")
+    A key's documents are dealt into blocks, and every two blocks meet in one task.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "class")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        block, ids, classes = (rows.column(c).to_numpy() for c in ("block", "doc_id", "class"))
+        texts = [np.frombuffer(text.as_buffer(), "<u2") for text in rows.column("words")]
+        found = _joining_pairs(texts, classes, block if block.min() < block.max() else None, similarity)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return dealt.join(words, "doc_id").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _joining_pairs(texts: list[np.ndarray], classes: np.ndarray, sides: np.ndarray | None, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of near-duplicates that join all classes which any pair joins; with `sides` only pairs across them count.
+
+    An edit takes away one word and adds one at most, so the words that only one
+    text has bound the distance from below. The likeliest pairs are aligned first,
+    and no pair whose classes are joined by then.
+    """
+    lengths = np.array([len(text) for text in texts])
+    # Counts up to a limit differ no more than the counts themselves.
+    counts = np.array([np.minimum(np.bincount(text % _BINS, minlength=_BINS), 255) for text in texts], np.int16)
+    pairs = []
+    for i in range(len(texts) - 1):
+        others = np.arange(i + 1, len(texts))
+        most = ((1 - similarity) * np.maximum(lengths[i], lengths[others]) + 1e-9).astype(int)
+        meets = (classes[others] != classes[i]) & (np.abs(lengths[others] - lengths[i]) <= most)
+        if sides is not None:
+            meets &= sides[others] != sides[i]
+        others, most = others[meets], most[meets]
+        if len(others):
+            change = counts[others] - counts[i]
+            added = np.maximum(change, 0).sum(1, dtype=np.int64)
+            least = np.maximum(added, added - change.sum(1, dtype=np.int64))
+            near = least <= most
+            pairs.append(np.stack([least[near], np.full(near.sum(), i), others[near], most[near]]))
+    if not pairs:
+        return []
+    pairs = np.concatenate(pairs, axis=1)
+    joined = np.unique(classes, return_inverse=True)[1]
+    found = []
+    for _, i, j, most in pairs[:, np.argsort(pairs[0], kind="stable")].T.tolist():
+        if joined[i] != joined[j] and edit_distance(texts[i], texts[j], most) <= most:
+            joined[joined == joined[j]] = joined[i]
+            found.append((i, j))
+    return found
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,6 +158,15 @@ def _replaced(rng, words, n):
     return " ".join(words)
 
 
+def test_near_duplicates_join_a_crowd_through_any_of_its_documents(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(200)]
+    # Copies are near the original, which has the greatest id, but seldom near each other.
+    rows = [(i, _replaced(rng, words, 24)) for i in range(300)] + [(1000, " ".join(words))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.class_id for row in found.collect()} == {0}
+
+
 def test_near_duplicates_with_a_fifth_of_the_words_replaced(spark):
     rng, rows = random.Random(13), []
     for pair in range(400):
@@ -168,6 +177,16 @@ def test_near_duplicates_with_a_fifth_of_the_words_replaced(spark):
     assert sum(row.class_id < row.doc_id for row in found) >= 0.95 * 400
 
 
+def test_blocks_of_a_crowd_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    rng = random.Random(14)
+    words = [rng.randrange(2**16) for _ in range(50)]
+    texts = [(i, np.array(words[:45] + [i] * 5, "<u2").tobytes()) for i in range(40)]
+    members = spark.createDataFrame([(7, i, i, 40) for i, _ in texts], "key long, doc_id long, class long, n long")
+    links = near_duplicates.links_in_blocks(members, spark.createDataFrame(texts, "doc_id long, words binary"))
+    assert {row.label for row in components.component_labels(links).collect()} == {0} and links.select("a").union(links.select("b")).distinct().count() == 40
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     rng = np.random.default_rng(11)
     vectors = rng.integers(-50, 50, (400, 8)).astype(float)
