@@ -5,8 +5,9 @@ accepted and one of rejected URLs. A URL without a rule is scored by the mean
 difference of its characters' log-likelihoods; the threshold is calibrated on
 decided URLs kept out of the models.
 
-Character counts are kept in a table of fixed size, addressed by the hash of the
-n-gram, so the models stay small for any number of URLs. Only built-in functions run.
+The models are a table of all n-grams that the URLs hold, with exact counts, and
+grow with them. URLs are scored by joining their n-grams to it. Only built-in
+functions run.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ BLOCK = ("example.org/es/", "example.org/en/1", "com/de/")
 #: Characters of context at most, and the weight of the next shorter context.
 ORDER = 4
 SMOOTHING = 2.0
-SLOTS = 1 << 15
+#: Copies of the table of n-grams, so that common ones are joined in several tasks.
+COPIES = 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _FOLDS = 5
 _STEPS = 400
@@ -48,62 +50,44 @@ def matching_rule(host: Column, path: Column, rules: tuple[str, ...]) -> Column:
 
 
 def _grams(url: Column, order: int) -> Column:
-    """Slots of the n-grams that end at each character, for n from 0 to order + 1, in one flat array.
-
-    The empty n-gram has the slot SLOTS of its own. The first entries belong to
-    the mark before the URL, the last ones to the mark after it.
-    """
+    """The order + 1 characters up to each position; first the marks before the URL, last what ends with the mark after it."""
     text = F.concat(F.lit("^" * (order + 1)), url, F.lit("$"))
+    return F.transform(F.sequence(F.lit(1), F.length(text) - order), lambda i: F.substring(text, i, F.lit(order + 1)))
 
-    def ending_at(i: Column) -> Column:
-        slots = [F.pmod(F.xxhash64(F.substring(text, i - n, F.lit(n + 1))), F.lit(SLOTS)).cast("int") for n in range(order + 1)]
-        return F.array(F.lit(SLOTS), *slots)
-
-    return F.flatten(F.transform(F.sequence(F.lit(order + 1), F.length(text)), ending_at))
 
+def gram_ratios(urls: DataFrame, order: int = ORDER) -> DataFrame:
+    """log P(accepted model) - log P(rejected model) of the last character of each n-gram of order + 1: gram, ratio.
 
-def train(decided: DataFrame, order: int = ORDER) -> DataFrame:
-    """One row of two arrays: how often accepted and rejected URLs hold the n-grams of each slot.
-
-    `decided` has `url` and a boolean `accepted`.
-    """
-    grams = decided.select("accepted", F.explode(_grams(F.col("url"), order)).alias("slot"))
-    counted = grams.groupBy("slot").agg(
-        F.count_if("accepted").cast("double").alias("accepted"), F.count_if(~F.col("accepted")).cast("double").alias("rejected"))
-    slots = decided.sparkSession.range(SLOTS + 1).select(F.col("id").cast("int").alias("slot"))
-    # A fixed number of slots, joined into blocks first and the blocks into one row.
-    blocks = slots.join(counted, "slot", "left").na.fill(0.0).groupBy(F.shiftright("slot", 8).alias("block")).agg(
-        F.array_sort(F.collect_list(F.struct("slot", "accepted", "rejected"))).alias("row"))
-    whole = blocks.agg(F.array_sort(F.collect_list(F.struct("block", "row"))).alias("rows"))
-    return whole.select(F.flatten("rows.row").alias("row")).select("row.accepted", "row.rejected")
-
-
-def score(url: Column, accepted: Column, rejected: Column, order: int = ORDER) -> Column:
-    """Mean over the URL's characters of log P(accepted model) - log P(rejected model).
-
-    The estimate from each context is smoothed towards that from the next shorter
-    one, the first towards equal chances for 128 characters.
+    `urls` has `url` and a boolean `accepted`, null for URLs that don't train the
+    models. The estimate from each context is smoothed towards that from the next
+    shorter one, the first towards equal chances for 128 characters.
     """
-    width = order + 2
-
-    def mean(grams: Column) -> Column:
-        def log_ratio(i: Column) -> Column:
-            def estimate(counts: Column) -> Column:
-                chance = F.lit(1 / 128)
-                for n in range(order + 1):
-                    seen = F.get(counts, F.get(grams, i * width + n + 1))
-                    context = F.get(counts, F.get(grams, (i - 1) * width + n))
-                    chance = (seen + SMOOTHING * chance) / (context + SMOOTHING)
-                return chance
-
-            return F.log(estimate(accepted)) - F.log(estimate(rejected))
-
-        last = F.size(grams) / width - 1
-        ratios = F.transform(F.sequence(F.lit(1), last.cast("int")), log_ratio)
-        return F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio) / last
-
-    # The one-element array evaluates the n-grams once.
-    return F.get(F.transform(F.array(_grams(url, order)), mean), F.lit(0))
+    models = ("accepted", "rejected")
+    longest = stored(urls.select("accepted", F.explode(_grams(F.col("url"), order)).alias("gram")).groupBy("gram").agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")))
+    total = longest.agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in models)).first()
+    shorter = None
+    for n in range(1, order + 2):
+        counts = longest.groupBy(F.substring("gram", order + 2 - n, n).alias("gram")).agg(*(F.sum(m).alias(m) for m in models))
+        if shorter is None:
+            counts = counts.withColumns({f"{m}_context": F.lit(total[m]) for m in models} | {f"{m}_chance": F.lit(1 / 128) for m in models})
+        else:
+            # An n-gram shares its context, or its end, with no more others than there are characters.
+            context = shorter.select(F.col("gram").alias("context"), *(F.col(m).alias(f"{m}_context") for m in models))
+            end = shorter.select(F.col("gram").alias("end"), *(F.col(f"{m}_chance") for m in models))
+            counts = counts.withColumns({"context": F.substring("gram", 1, n - 1), "end": F.substring("gram", 2, n - 1)}).join(context, "context").join(end, "end")
+        chances = [((F.col(m) + SMOOTHING * F.col(f"{m}_chance")) / (F.col(f"{m}_context") + SMOOTHING)).alias(f"{m}_chance") for m in models]
+        shorter = stored(counts.select("gram", *models, *chances))
+    return shorter.select("gram", (F.log("accepted_chance") - F.log("rejected_chance")).alias("ratio"))
+
+
+def url_scores(urls: DataFrame, ratios: DataFrame, order: int = ORDER) -> DataFrame:
+    """row, held_out and score, the mean ratio of the URL's characters, of every row."""
+    grams = F.slice(_grams(F.col("url"), order), F.lit(2), F.length("url") + 1)
+    asked = urls.select("row", "held_out", F.pmod("row", F.lit(COPIES)).cast("int").alias("copy"), F.explode(grams).alias("gram"))
+    copies = ratios.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    # Rounded, as the order of a sum may differ between equal URLs.
+    return asked.join(copies, ["gram", "copy"]).groupBy("row", "held_out").agg(F.round(F.avg("ratio"), 12).alias("score"))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
@@ -138,18 +122,18 @@ def judge_urls(pages: DataFrame, allow: tuple[str, ...] = ALLOW, block: tuple[st
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), (*allow, *block)))
     # The models see hosts as the rules do, in lower case.
     text = F.concat("host", "path")
-    decided = judged.where("rule is not null").select(text.alias("url"), F.col("rule").isin(*allow).alias("accepted"))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
-    model = stored(train(decided.where(~held_out), order))
-    models = {"__accepted": model.select("accepted").scalar(), "__rejected": model.select("rejected").scalar()}
-    ratio = score(F.col("url"), F.col("__accepted"), F.col("__rejected"), order)
-    threshold = calibrated_threshold(decided.where(held_out).withColumns(models).select("accepted", ratio.alias("score")))
-    judged = judged.withColumn("url", text).withColumns(models)
-    scored = F.when(F.col("rule").isNull() & (F.col("host") != ""), ratio)
+    judged = stored(judged.withColumns({"row": F.monotonically_increasing_id(), "url": text}))
+    accepted = F.when(F.col("rule").isNotNull(), F.col("rule").isin(*allow))
+    kept_out = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
+    urls = judged.where("host != ''").select(
+        "row", "url", F.when(~kept_out, accepted).alias("accepted"), F.when(kept_out, accepted).alias("held_out"))
+    asked = urls.where("accepted is null")
+    scores = stored(url_scores(asked, gram_ratios(urls, order), order))
+    threshold = calibrated_threshold(scores.where("held_out is not null").select(F.col("held_out").alias("accepted"), "score"))
     verdict = (
         F.when(F.col("rule").isNotNull(), F.when(F.col("rule").isin(*allow), "allow").otherwise("block"))
         .when(F.col("score") >= threshold, "allow").otherwise("block"))
-    return judged.withColumn("score", scored).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    return judged.join(scores.where("held_out is null").select("row", "score"), "row", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -215,3 +215,27 @@ def test_urls_are_judged_by_the_longest_rule_or_the_models(spark):
     assert [tuple(rows[100 + i])[1:5] for i in range(len(urls))] == list(urls.values())
     assert (rows[1].verdict, rows[2].verdict) == ("allow", "block") and rows[1].score > rows[2].score
     assert url_filter.judge_urls(pages.where("false")).isEmpty()
+
+
+def test_url_scores_follow_exact_counts_of_many_ngrams(spark):
+    rng = random.Random(15)
+    urls = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20)) + end for end in (".org/", ".com/de/") for _ in range(1500)]
+    asked = ["garden.net/plants", urls[0][:12] + ".net/", urls[-1][:12] + ".net/"]
+    pages = spark.createDataFrame([(i, f"http://{url}") for i, url in enumerate(asked + urls)], "page_id long, url string")
+    train = spark.createDataFrame([(url,) for url in urls], "url string").where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()
+    counts = {True: Counter(), False: Counter()}
+    for (url,) in train:
+        text = f"^^^^^{url}$"
+        counts[url.endswith(".org/")].update(text[i - n : i] for i in range(5, len(text) + 1) for n in range(6))
+    assert len(counts[True]) > 2**15
+
+    def log_chance(seen, text, i):
+        chance = 1 / 128
+        for n in range(5):
+            chance = (seen[text[i - n : i + 1]] + 2 * chance) / (seen[text[i - n : i]] + 2)
+        return np.log(chance)
+
+    found = {row.page_id: row.score for row in url_filter.judge_urls(pages).where("page_id < 3").collect()}
+    for i, url in enumerate(asked):
+        text = f"^^^^^{url}$"
+        assert found[i] == pytest.approx(np.mean([log_chance(counts[True], text, j) - log_chance(counts[False], text, j) for j in range(5, len(text))]))
