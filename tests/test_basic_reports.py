@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 from compare import norm_value
-from conftest import data_dir
+from tables import data_dir
 
 from clickflow.plans import reports
 

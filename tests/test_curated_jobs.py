@@ -7,7 +7,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
-from conftest import data_dir
+from tables import data_dir
 from compare import assert_same_multiset, norm_rows
 
 import brute

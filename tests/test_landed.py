@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
-from conftest import data_dir
+from tables import data_dir
 from compare import assert_same_multiset, norm_rows, norm_value
 
 import brute

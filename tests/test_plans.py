@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import data_dir
+from tables import data_dir
 
 from clickflow.operators import landed as ld
 from clickflow.operators import reports as rep

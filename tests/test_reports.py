@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
-from conftest import data_dir
+from tables import data_dir
 from compare import assert_same_multiset, duckdb_rows, norm_rows
 
 from clickflow.operators.reports_sql import REPORT_SQL
