@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
+from made_texts import words
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, row int, start int, p double"
 
 
-def words(seed: int, n: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:
-    """Words made up for the test."""
-    rng = random.Random(seed)
-    return ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(n)]
-
-
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Nulls in every column, empty and long texts, repeated rows, and columns named like the operators' own."""
