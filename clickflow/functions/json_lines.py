@@ -20,6 +20,8 @@ inside whole-stage code generation. Strictness comes from two checks:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +48,24 @@ STRICT_JSON_OPTIONS = {
     "allowComments": "false",
 }
 
+#: A code point that Unicode keeps out of texts; tells apart what a JSON reader gives as plain text.
+MARK = "\ufdd0"
+
+# Possessive quantifiers: no part of a long line is tried twice.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Short numbers that a reader gives back as written, and a key before any other number or an array.
+_SHORT = r"(?:(?!-?0[0-9])-?[0-9]{1,18}|-?[1-9][0-9]{0,6}\.(?:0|[0-9]{0,7}[1-9])|-?0\.(?:0|[1-9]|[0-9]{0,7}[1-9](?<!0\.00[0-9]{0,7})))"
+_REWRITTEN = rf'"\s*+:\s*+(?:\[|(?!{_SHORT}\s*+[,}}])-?[0-9])'
+
 LINE_KINDS = ["blank", "object", "not_object", "not_json"]
 
 
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
 def trim_ws(line: Column) -> Column:
     """The line without leading and trailing white space (carriage returns included)."""
     return F.btrim(line, F.lit(WHITESPACE))
@@ -65,29 +82,50 @@ def one_value(trimmed: Column) -> Column:
     return F.coalesce((n1 == 1) & (n2 == 2), F.lit(False))
 
 
-def text_schema(fields: list[str], variant_fields: tuple[str, ...] = ()) -> T.StructType:
-    """Struct over the given JSON keys plus the corrupt-record column.
+def text_schema(fields: list[str]) -> T.StructType:
+    """Struct over the given JSON keys, read as text, plus the corrupt-record column."""
+    return T.StructType([T.StructField(f, T.StringType()) for f in [*fields, CORRUPT]])
+
 
-    Keys are read as text, those in ``variant_fields`` as variants (which keep
-    the JSON type of the value).
+def parse_object(trimmed: Column, fields: list[str]) -> Column:
+    """Struct of the given top-level keys as text (exact key match, escapes decoded).
+
+    A JSON string gives its decoded value, an absent key or ``null`` gives NULL.
+    Other values give their JSON text, in which numbers may be marked: read fields
+    with :func:`exact_text`. ``_corrupt_record`` is set when the first value of
+    the text is not strict JSON.
     """
-    return T.StructType([T.StructField(f, T.VariantType() if f in variant_fields else T.StringType())
-                         for f in fields] + [T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(_quote_numbers(trimmed), text_schema(fields), STRICT_JSON_OPTIONS)
 
 
-def parse_object(trimmed: Column, fields: list[str], variant_fields: tuple[str, ...] = ()) -> Column:
-    """Struct of the given top-level keys as text (exact key match, escapes decoded).
+def _quote_numbers(text: Column) -> Column:
+    """The text with each number outside strings turned into a marked string.
 
-    A JSON string gives its decoded value, another JSON value its JSON text,
-    an absent key or ``null`` gives NULL. ``_corrupt_record`` is set when the
-    first value of the text is not strict JSON.
+    JSON readers rewrite numbers (29.90 becomes 29.9, 1e2 becomes 100.0) but not
+    strings. Only well-formed numbers before a comma or closing bracket are
+    quoted, where a string may stand as well, so broken JSON stays broken. Lines
+    whose numbers readers give back unchanged are left as they are.
     """
-    return F.from_json(trimmed, text_schema(fields, variant_fields), STRICT_JSON_OPTIONS)
+    return F.when(~text.rlike(_REWRITTEN), text).otherwise(F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])', f'$1"{MARK}$2"'))
+
+
+def exact_text(value: Column) -> Column:
+    """A field of :func:`parse_object` with its numbers as they were written."""
+    nested = F.regexp_replace(value, f'"{MARK}([^"]*)"', "$1")
+    return (F.when(~value.contains(MARK), value)
+            .when(value.startswith(MARK), F.substring(value, 2, 1 << 30)).otherwise(nested))
 
 
-def json_string(v: Column) -> Column:
-    """The value of a variant when it is a JSON string, else NULL."""
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+def marked_strings(text: Column) -> Column:
+    """The text with a mark at the start of each string that is the value of a key."""
+    value = _STRING[1:]
+    return F.regexp_replace(text, rf'\G((?:[^"]++|{_STRING}(?!\s*+:\s*+"))*+{_STRING}\s*+:\s*+")({value})', f"$1{MARK}$2")
+
+
+def string_field(trimmed: Column, field: str) -> Column:
+    """The value of a top-level key when it is a JSON string, else NULL."""
+    value = F.from_json(marked_strings(trimmed), T.StructType([T.StructField(field, T.StringType())]))[field]
+    return F.when(value.startswith(MARK), F.substring(value, 2, 1 << 30))
 
 
 def strict_value_ok(trimmed: Column) -> Column:
@@ -115,6 +153,19 @@ def line_kind_from(trimmed: Column, parsed: Column, one: Column) -> Column:
     )
 
 
+def json_type(value: Column) -> Column:
+    """JSON type name of a value read as text from :func:`marked_strings`."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(value.isNull(), F.lit("null"))
+        .when(first == MARK, F.lit("string"))
+        .when(first == "{", F.lit("object"))
+        .when(first == "[", F.lit("array"))
+        .when(first.isin("t", "f"), F.lit("boolean"))
+        .otherwise(F.lit("number"))
+    )
+
+
 def json_type_of_variant(v: Column) -> Column:
     """JSON type name of a variant value: array, boolean, null, number, object or string."""
     s = F.schema_of_variant(v)
@@ -126,3 +177,15 @@ def json_type_of_variant(v: Column) -> Column:
         .when(s == "STRING", F.lit("string"))
         .otherwise(F.lit("number"))
     )
+
+
+def key_types(text: Column) -> Column:
+    """Map of the top-level keys of a JSON object to the JSON types of their values.
+
+    Variants tell types fastest, but refuse an object that repeats a key at any
+    depth; such lines are read as text.
+    """
+    variants = F.from_json(text, "map<string,variant>")
+    texts = F.from_json(marked_strings(text), "map<string,string>")
+    return F.coalesce(F.transform_values(variants, lambda _, v: json_type_of_variant(v)),
+                      F.transform_values(texts, lambda _, v: json_type(v)))

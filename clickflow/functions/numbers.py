@@ -25,7 +25,7 @@ def to_int_truncated(text: Column) -> Column:
     """JSON-number text → int truncated toward zero; NULL outside the int range."""
     d = to_double(text)
     t = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    return F.when((d >= _INT_MIN) & (d < _INT_MAX + 1), t.cast("int"))
+    return F.when(t.between(_INT_MIN, _INT_MAX), t.cast("int"))
 
 
 def is_whole(d: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.json_lines import json_type_of_variant, trim_ws
+from clickflow.functions.json_lines import key_types, once, trim_ws
 from clickflow.functions.numbers import to_double, to_int_truncated
 from clickflow.functions.timestamps import (
     date_text,
@@ -222,21 +222,20 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
 def raw_field_inventory(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Per landing day and top-level key: lines holding it, JSON nulls, value types.
 
-    Keys are read with their values as variants; a key repeated inside one line
-    counts once (its last value). Figures are combined per object first and
-    joined to the listing afterwards.
+    A key repeated inside one line counts once (its last value). Figures are
+    combined per object first and joined to the listing afterwards.
     """
     classified = classify_lines(lines, fields=["event_id"]).where(F.col(KIND) == "object")
     # Parsed inside a one-row generator so the map is built once per line,
     # not once for each of its uses below.
-    as_map = F.from_json(trim_ws(F.col("line")), "map<string,variant>")
-    parsed = classified.select("object_key", F.inline(F.array(F.struct(as_map.alias("m")))))
+    types = once(trim_ws(F.col("line")), key_types)
+    parsed = classified.select("object_key", F.inline(F.array(F.struct(types.alias("m")))))
     entries = parsed.select("object_key", F.map_keys("m").alias("ks"),
                             F.posexplode(F.map_entries("m")).alias("pos", "e"))
     later = F.slice(F.col("ks"), F.col("pos") + 2, F.greatest(F.size("ks") - F.col("pos") - 1, F.lit(0)))
     fields = (entries.where(~F.array_contains(later, F.col("e.key")))
               .select("object_key", F.col("e.key").alias("field"),
-                      json_type_of_variant(F.col("e.value")).alias("jtype")))
+                      F.col("e.value").alias("jtype")))
     per_obj = (fields.groupBy("object_key", "field")
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.count_if(F.col("jtype") == "null").alias("nulls"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.json_lines import line_kind_from, one_value, parse_object, trim_ws
+from clickflow.functions.json_lines import exact_text, line_kind_from, once, one_value, parse_object, trim_ws
 from clickflow.schema import RAW_FIELDS
 
 KIND = "line_kind"
@@ -18,12 +18,12 @@ RAW = "raw"
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line",
-                   fields: list[str] | None = None, variant_fields: tuple[str, ...] = ()) -> DataFrame:
+                   fields: list[str] | None = None) -> DataFrame:
     """Add ``line_kind`` (blank, object, not_object, not_json) and ``raw``.
 
     ``raw`` is a struct of the requested top-level keys as text (default: the
-    17 declared raw fields; keys in ``variant_fields`` as variants); it is
-    meaningful only for ``object`` lines.
+    17 declared raw fields), numbers as written; it is meaningful only for
+    ``object`` lines.
 
     The parse runs inside a one-row ``inline`` generator. Catalyst never pushes
     a filter on generator output below the generator, so later filters (on the
@@ -31,12 +31,15 @@ def classify_lines(lines: DataFrame, line_col: str = "line",
     filter: every line is parsed exactly once.
     """
     fields = list(fields or RAW_FIELDS)
-    trimmed = trim_ws(F.col(line_col))
-    probe = F.struct(trimmed.alias("_trimmed"), parse_object(trimmed, fields, variant_fields).alias("_parsed"),
-                     one_value(trimmed).alias("_one"))
-    staged = lines.select("*", F.inline(F.array(probe)))
+    # Each step is one function of the step before, so that no text is trimmed or parsed twice.
+    parsed = once(trim_ws(F.col(line_col)), lambda text: F.struct(
+        text.alias("_trimmed"), parse_object(text, fields).alias("_parsed"), one_value(text).alias("_one")))
+    exact = once(parsed, lambda p: F.struct(
+        p["_trimmed"].alias("_trimmed"), p["_parsed"].alias("_parsed"), p["_one"].alias("_one"),
+        F.struct(*[exact_text(p["_parsed"][f]).alias(f) for f in fields]).alias("_exact")))
+    staged = lines.select("*", F.inline(F.array(exact)))
     kind = line_kind_from(F.col("_trimmed"), F.col("_parsed"), F.col("_one"))
-    return staged.select(*lines.columns, F.col("_parsed").alias(RAW), kind.alias(KIND))
+    return staged.select(*lines.columns, F.col("_exact").alias(RAW), kind.alias(KIND))
 
 
 def raw_events(lines: DataFrame, keep: list[str], line_col: str = "line",

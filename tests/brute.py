@@ -26,8 +26,12 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
+class Number(str):
+    """A JSON number's text as written."""
+
+
 def loads(text):
-    return json.loads(text, parse_constant=_reject_constant)
+    return json.loads(text, parse_constant=_reject_constant, parse_float=Number, parse_int=Number)
 
 
 def kind(line: str) -> str:
@@ -78,7 +82,7 @@ def to_double(v):
 
 def to_int(v):
     d = to_double(v)
-    if d is None or math.isinf(d) or d < -2**31 or d >= 2**31:
+    if d is None or math.isinf(d) or not -2**31 <= int(d) < 2**31:
         return None
     return int(d)
 

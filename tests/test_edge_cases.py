@@ -12,6 +12,7 @@ from compare import assert_same_multiset, norm_rows
 
 import brute
 from clickflow.operators import landed as ld
+from clickflow.plans import ingest
 from clickflow.schema import CURATED_COLUMNS
 
 BASE = {"event_id": "0b7f9d52-6c1e-4a38-9f04-d1e2c3b4a596", "event_type": "purchase",
@@ -148,14 +149,38 @@ def test_validation_rules(lines):
     assert v[35] == ["product_price", "quantity"]
 
 
-def test_optional_string_field_keeps_only_strings(spark):
-    from pyspark.sql import functions as F
+def _lines(spark, *texts):
+    """Lines made up for the test."""
+    return spark.createDataFrame([("k", i, text) for i, text in enumerate(texts, 1)], "object_key string, line_no int, line string")
 
-    from clickflow.functions.json_lines import json_string
-    from clickflow.operators.parse import RAW, classify_lines
-    values = ['{"referrer": "https://ref.example"}', '{"referrer": ""}', '{"referrer": 5}',
-              '{"referrer": null}', '{}', '{"referrer": {"a": 1}}', '{"referrer": "\\u00e9"}']
-    df = spark.createDataFrame([(v,) for v in values], "line string")
-    got = [r[0] for r in classify_lines(df, fields=["referrer"], variant_fields=("referrer",))
-           .select(json_string(F.col(RAW)["referrer"])).collect()]
-    assert got == ["https://ref.example", "", None, None, None, None, "é"]
+
+def test_numbers_stay_as_written(spark):
+    lines = _lines(spark, '{"product_price":29.90,"quantity":1e2}', '{"product_price": -0.0 ,"quantity":-2147483648.5}',
+                   '{"event_id":1234567890123456789012,"quantity":"3.0"}', '{"event_id":"\\"5, 1.50, x","page_url":{"k":1.50,"j":[1.20,"2.50"]}}',
+                   '{"product_price":12345678.9,"quantity":0.0001}', '{"quantity":7,"product_price":5.25}')
+    got = [tuple(row)[2:] for row in ld.cast_numerics(lines).orderBy("line_no").collect()]
+    assert got == [("29.90", 29.9, "1e2", 100), ("-0.0", 0.0, "-2147483648.5", -2147483648), (None, None, "3.0", 3), (None,) * 4,
+                   ("12345678.9", 12345678.9, "0.0001", 0), ("5.25", 5.25, "7", 7)]
+    texts = ld.project_events(lines).where("line_no in (3, 4)").orderBy("line_no").collect()
+    assert [row.event_id for row in texts] == ["1234567890123456789012", '"5, 1.50, x']
+    assert texts[1].page_url == '{"k":1.50,"j":[1.20,"2.50"]}'
+
+
+def test_broken_numbers_still_reject_a_line(spark):
+    lines = _lines(spark, '{"a":007}', '{"a":1.}', '{1:2}', '{1 :2}', '{"a":1,2}', '{"a":-}', '{"a":1 "b":2}', '{"a":1.5e2}')
+    assert [row.line_no for row in ld.project_events(lines).collect()] == [8]
+
+
+def test_optional_field_keeps_strings_only_and_loses_no_event(spark, tmp_path):
+    lines = _lines(spark, '{"event_id":"a","referrer":{"k":1,"k":2}}', '{"event_id":"b","referrer":"r\\u00fc"}', '{"event_id":"c","referrer":5}',
+                   '{"event_id":"d","referrer":"","x":{"referrer":"n"}}', '{"event_id":"e","referrer":null}')
+    ingest.evolve_with_field(spark, lines, f"{tmp_path}/table", "referrer", include_extra=True)
+    rows = spark.read.parquet(f"{tmp_path}/table").orderBy("event_id").collect()
+    assert [(row.event_id, row.referrer) for row in rows] == [("a", None), ("b", "r\u00fc"), ("c", None), ("d", ""), ("e", None)]
+
+
+def test_inventory_counts_lines_with_keys_repeated_at_any_depth(spark):
+    lines = _lines(spark, '{"a":{"k":1,"k":2},"b":[1],"c":"x"}', '{"a":null,"b":true,"c":"{}","c":1.0}')
+    objects = spark.sql("select 'k' object_key, 1L size_bytes, timestamp'2026-01-02 12:00:00' landed_at")
+    got = {row.field: (row.lines, row.nulls, row.types) for row in ld.raw_field_inventory(lines, objects).collect()}
+    assert got == {"a": (2, 1, ["object"]), "b": (2, 0, ["array", "boolean"]), "c": (2, 0, ["number", "string"])}

@@ -129,7 +129,7 @@ def _json_type(v):
         return "null"
     if isinstance(v, bool):
         return "boolean"
-    if isinstance(v, (int, float)):
+    if isinstance(v, brute.Number):
         return "number"
     if isinstance(v, str):
         return "string"
