@@ -11,13 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.plans.ingest import curate_landed_objects
-
-_GLOB_CHARS = "\\[]{}*?"
-
-
-def _escape_glob(path: str) -> str:
-    return "".join("\\" + ch if ch in _GLOB_CHARS else ch for ch in path)
+from clickflow.plans.loads import Destination, load_objects, loaded_objects
+from clickflow.sources.landed import list_objects
 
 
 def named_objects(notices: DataFrame, listing: DataFrame) -> DataFrame:
@@ -31,33 +26,16 @@ def named_objects(notices: DataFrame, listing: DataFrame) -> DataFrame:
             .select("object_key", F.coalesce(F.col("listed"), F.lit(False)).alias("listed"), "times_named"))
 
 
-def _audited(spark: SparkSession, audit_path: str) -> DataFrame:
-    """Counts of every object curated so far, one row each."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(audit_path)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], "object_key string, accepted bigint, rejected bigint")
-    return spark.read.parquet(audit_path).groupBy("object_key").agg(F.max("accepted").alias("accepted"), F.max("rejected").alias("rejected"))
-
-
-def handle_arrival_notices(spark: SparkSession, notices: DataFrame, listing: DataFrame, raw_root: str,
-                           table_name: str, table_path: str, reject_path: str, audit_path: str) -> DataFrame:
+def handle_arrival_notices(spark: SparkSession, notices: DataFrame, listing: DataFrame, raw_root: str, to: Destination) -> DataFrame:
     """Curate every listed object the notices name, once for good; report each named key.
 
-    Objects that an earlier call has in its audit are not curated again; the
-    report repeats their counts.
-
-    The distinct named keys of a notification batch are collected to build the
-    file list (file lists are planned on the driver in Spark anyway); the
-    objects themselves are read and curated by the executors.
+    Objects that an earlier call or another job has loaded are not curated again;
+    the report repeats their counts.
     """
     named = named_objects(notices, listing)
-    done = _audited(spark, audit_path)
-    keys = [r.object_key for r in named.where("listed").join(done, "object_key", "left_anti").select("object_key").collect()]
-    root = raw_root.rstrip("/")
-    paths = [_escape_glob(f"{root}/{k}") for k in keys]
-    if paths:
-        curate_landed_objects(spark, raw_root, table_name, table_path, reject_path, audit_path, paths)
-    out = named.join(_audited(spark, audit_path), "object_key", "left")
+    objects = list_objects(spark, raw_root).join(named.where("listed").select("object_key"), "object_key", "left_semi")
+    load_objects(spark, raw_root, to, "notices", objects)
+    out = named.join(loaded_objects(spark, to), "object_key", "left")
     return out.select("object_key", "listed",
                       F.coalesce(F.col("accepted"), F.lit(0)).cast("bigint").alias("accepted"),
                       F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected"),

@@ -67,6 +67,20 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def add_partitions(spark: SparkSession, name: str, path: str, load: str) -> None:
+    """Make the dates that the folder ``load`` holds visible in the catalog table over ``path``.
+
+    Costs one entry per date of the load, however many dates the table has.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(load + "/" + "/".join(f"{c}=*" for c in PARTITION_COLUMNS))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    dates = ["/".join(folder.getPath().toString().split("/")[-3:]) for folder in found]
+    if dates:
+        parts = " ".join(f"PARTITION ({_partition_spec(date)}) LOCATION '{path}/{date}'" for date in dates)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+    spark.catalog.refreshTable(name)
+
+
 def partition_rows(spark: SparkSession, name: str) -> DataFrame:
     """One row per partition the catalog lists, with the rows the table returns for it."""
     listed = spark.sql(f"SHOW PARTITIONS {name}")

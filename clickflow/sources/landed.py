@@ -1,13 +1,9 @@
 """Read the raw zone: newline-delimited JSON objects, gzip or plain, by file.
 
-Two readers:
-
-* :func:`read_object_lines` keeps the identity of every line (object key and
-  1-based line number) without holding a file in one row: lines are read
-  splittably, each split's lines are counted, a running sum over the splits of
-  a file (one small row per split) gives each split's first line number, and
-  a row's position inside its split does the rest. A very large object is
-  therefore read by many tasks (gzip files, which cannot be split, by one).
+Three readers:
+
+* :func:`scan_lines` reads the lines of chosen files splittably, each with the
+  file part it comes from and its place there, from which line numbers follow.
 * :func:`with_object_lines` numbers the lines of whole-file rows; streams use
   it, since delivery objects are bounded by the flush rule (60 s or 5 MB).
 * :func:`read_lines` reads lines without their identity; plain files are split
@@ -66,30 +62,55 @@ def with_object_lines(files: DataFrame, root: str, text_col: str = "value") -> D
              "file_modified", "file_size")
 
 
-def read_object_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
-    """Every line of the raw-zone files under ``root`` (or of the given files).
+#: Spark's file source skips files that are much older than the newest one it has
+#: seen. Replayed and hand-uploaded objects may be of any age, so none is too old.
+NO_AGE_LIMIT = "36500d"
+
+
+def _objects(files: DataFrame, root: str) -> DataFrame:
+    file = F.col("_metadata.file_path")
+    return files.select(object_key_of(file, root).alias("object_key"), file.alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+
 
-    Columns: object_key, line_no, line, file_modified, file_size. Lines are
-    split on ``\\n`` only, so a trailing carriage return stays part of its
-    line; empty files contribute no lines.
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The files under ``root``: object_key, file (its URI) and modified. No content is read.
+
+    Spark passes over empty files when it reads; they come from its own list of
+    files, which has no times, so ``modified`` is NULL for them.
     """
-    reader = spark.read.format("text").option("lineSep", "\n")
-    files = reader.option("recursiveFileLookup", True).load(root) if paths is None else reader.load(paths)
-    # The row id must be taken at the scan: within a split it counts lines in file order.
-    scanned = files.select(
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
-    splits = scanned.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_file", "_start", "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = scanned.join(offsets, ["_file", "_start"])
-    return numbered.select(
-        object_key_of(F.col("_file"), root).alias("object_key"),
-        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
-        "line", "file_modified", "file_size")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    functions = spark._jvm.org.apache.spark.sql.functions
+    names = functions.explode(functions.lit(files._jdf.inputFiles()))  # stays inside the JVM
+    listed = DataFrame(spark.range(1)._jdf.withColumn("file", names), spark).select("file")
+    known = _objects(files, root)
+    keyed = listed.select(object_key_of(F.col("file"), root).alias("object_key"), "file", F.lit(None).cast("timestamp").alias("modified"))
+    return known.unionByName(keyed.join(known, "object_key", "left_anti"))
+
+
+def stream_objects(spark: SparkSession, root: str, max_files_per_trigger: int) -> DataFrame:
+    """Newly landed files as a stream of the rows of :func:`list_objects`, oldest first."""
+    files = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+             .option("recursiveFileLookup", True).option("latestFirst", False).option("maxFileAge", NO_AGE_LIMIT)
+             .option("maxFilesPerTrigger", max_files_per_trigger).load(root))
+    return _objects(files, root)
+
+
+def scan_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Every line of the ``files`` (file, and modified in microseconds) under ``root``: file, start, row, line.
+
+    ``row`` rises by one from line to line of the file part that begins at ``start``.
+    Lines are split on ``\\n`` only. Spark skips files outside the period in
+    which the given ones were modified; others within it are taken out by name.
+    """
+    reader = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(root)
+    first, last = files.agg(F.min("modified"), F.max("modified")).first()
+    within = F.unix_micros("_metadata.file_modification_time").between(F.lit(first or 0), F.lit(last or -1))
+    # The row id must be taken at the scan: there it counts lines in file order.
+    lines = reader.where(within).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                                        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    listed = list_objects(spark, root).where(F.unix_micros("modified").between(F.lit(first or 0), F.lit(last or -1)))
+    others = listed.select("file").join(files, "file", "left_anti")
+    return lines if others.isEmpty() else lines.join(others, "file", "left_anti")
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 from datetime import datetime, timedelta, timezone
 
 from clickflow.functions.validation import UUID_PATTERN
 from clickflow.plans import notices
+from clickflow.plans.ingest import run_incremental
 from clickflow.schema import CURATED_COLUMNS
 from clickflow.sources import curated_table
 from clickflow.streaming import aggregates, ingest
 from pyspark.sql import functions as F
+from tables import destination
 
 NOW = datetime(2026, 5, 20, tzinfo=timezone.utc)
 
@@ -28,9 +29,9 @@ def land(root, name, events, age=timedelta(0)):
 
 
 def test_objects_of_any_age_are_ingested_by_every_stream(spark, tmp_path):
-    raw, old = str(tmp_path / "raw"), timedelta(days=10)
+    raw, old, to = str(tmp_path / "raw"), timedelta(days=10), destination(tmp_path)
     run = lambda: [
-        ingest.run_incremental(spark, raw, str(tmp_path / "table"), str(tmp_path / "rejects"), str(tmp_path / "cp1")),
+        run_incremental(spark, raw, to),
         ingest.start_dedupe_stream(spark, raw, str(tmp_path / "deduped"), str(tmp_path / "cp2"), available_now=True).awaitTermination(),
         aggregates.start_event_counts(spark, raw, str(tmp_path / "counts"), str(tmp_path / "cp3"), available_now=True).awaitTermination(),
         aggregates.start_daily_revenue(spark, raw, str(tmp_path / "revenue"), str(tmp_path / "cp4"), available_now=True).awaitTermination(),
@@ -63,10 +64,9 @@ def test_an_object_is_curated_once_however_often_it_is_named(spark, tmp_path):
     land(raw, "one.json", [{"event_id": "a"}, {"event_id": "b"}])
     listing = spark.createDataFrame([("one.json",)], "object_key string")
     named = spark.createDataFrame([("m1", [("one.json",)]), ("m2", None)], "message_id string, records array<struct<object_key: string>>")
-    name = f"t_{uuid.uuid4().hex[:8]}"
+    to = destination(tmp_path)
     for _ in range(2):
-        report = notices.handle_arrival_notices(
-            spark, named, listing, raw, name, str(tmp_path / "table"), str(tmp_path / "rejects"), str(tmp_path / "audit"))
+        report = notices.handle_arrival_notices(spark, named, listing, raw, to)
         assert [tuple(row) for row in report.collect()] == [("one.json", True, 2, 0, 1)]
         assert curated_table.read(spark, str(tmp_path / "table")).count() == 2
 

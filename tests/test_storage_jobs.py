@@ -9,14 +9,16 @@ from collections import Counter
 
 import pandas as pd
 import pytest
-from tables import data_dir
 from compare import assert_same_multiset, norm_rows
+from tables import data_dir, destination
 
 import brute
 from clickflow.operators.reports import daily_revenue, events_by_type
 from clickflow.plans import ingest, maintenance, notices
+from clickflow.plans.loads import follow_objects, rejected_lines
 from clickflow.schema import CURATED_COLUMNS
 from clickflow.sources import curated_table, raw_zone
+from clickflow.sources.landed import list_objects, scan_lines
 from clickflow.sources.tables import curated_history
 from clickflow.streaming import aggregates, landing
 from clickflow.streaming import ingest as stream_ingest
@@ -54,13 +56,12 @@ def src():
 def test_curate_objects_gzip_and_plain(spark, tmp_path, src):
     raw = str(tmp_path / "raw")
     write_objects(raw, src["lines"], src["objects"])
-    name = f"t_{uuid.uuid4().hex[:8]}"
-    audit = ingest.curate_landed_objects(spark, raw, name, str(tmp_path / "table"), str(tmp_path / "rejects"),
-                                         str(tmp_path / "audit"))
-    table = curated_table.read(spark, str(tmp_path / "table"))
+    to = destination(tmp_path)
+    audit = ingest.curate_landed_objects(spark, raw, to)
+    table = curated_table.read(spark, to.path)
     assert Counter(norm_rows(table.collect(), CURATED_COLUMNS)) == src["rows"]
-    assert Counter(norm_rows(spark.table(name).select(*CURATED_COLUMNS).collect())) == src["rows"]
-    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert Counter(norm_rows(spark.table(to.table).select(*CURATED_COLUMNS).collect())) == src["rows"]
+    rejects = rejected_lines(spark, to).collect()
     exp_rej = [(r.object_key, r.line_no, r.line) for r in src["lines"].itertuples()
                if brute.kind(r.line) in ("not_json", "not_object")]
     assert_same_multiset([(r.object_key, r.line_no, r.line) for r in rejects], exp_rej, "rejects")
@@ -86,9 +87,10 @@ def test_scans_agree_across_codecs(spark, tmp_path, src):
 def test_raw_bucket_dedupes_and_counts(spark, tmp_path, src):
     raw = str(tmp_path / "raw")
     write_objects(raw, src["lines"], src["objects"])
-    result = ingest.curate_raw_bucket(spark, raw, str(tmp_path / "table"))
-    rows = curated_table.read(spark, str(tmp_path / "table")).collect()
-    assert result.rows_written == len(rows)
+    to = destination(tmp_path)
+    result = ingest.curate_raw_bucket(spark, raw, to)
+    rows = curated_table.read(spark, to.path).collect()
+    assert result.written == len(rows) == len(src["expected"]) - result.duplicates
     ids = [r.event_id for r in rows if r.event_id]
     assert len(ids) == len(set(ids))
     assert {r["event_id"] for r in src["expected"] if r["event_id"]} == set(ids)
@@ -99,9 +101,8 @@ def test_arrival_notices(spark, tmp_path, src):
     write_objects(raw, src["lines"], src["objects"])
     notes = spark.read.parquet(f"{src['dir']}/arrival_notices.parquet")
     listing = spark.read.parquet(f"{src['dir']}/landed_objects.parquet")
-    out = {r.object_key: r for r in notices.handle_arrival_notices(
-        spark, notes, listing, raw, f"t_{uuid.uuid4().hex[:8]}", str(tmp_path / "table"),
-        str(tmp_path / "rejects"), str(tmp_path / "audit")).collect()}
+    to = destination(tmp_path)
+    out = {r.object_key: r for r in notices.handle_arrival_notices(spark, notes, listing, raw, to).collect()}
     listed = set(src["objects"].object_key)
     for key, r in out.items():
         assert r.listed == (key in listed)
@@ -110,7 +111,7 @@ def test_arrival_notices(spark, tmp_path, src):
             assert r.accepted == exp
         else:
             assert r.accepted == 0
-    table = curated_table.read(spark, str(tmp_path / "table")).collect()
+    table = curated_table.read(spark, to.path).collect()
     exp_rows = Counter(norm_rows([r for r in src["expected"] if r["object_key"] in out], CURATED_COLUMNS))
     assert Counter(norm_rows(table, CURATED_COLUMNS)) == exp_rows
 
@@ -120,32 +121,28 @@ def test_stream_restart_writes_each_row_once(spark, tmp_path, src):
     os.makedirs(raw)
     keys = list(src["objects"].object_key)
     half = len(keys) // 2
-    table, rejects, cp = str(tmp_path / "table"), str(tmp_path / "rejects"), str(tmp_path / "cp")
+    to = destination(tmp_path)
 
     def run():
-        qs = stream_ingest.start_curate_stream(spark, raw, table, rejects, cp, interval="1 second")
-        for q in qs:
-            q.processAllAvailable()
-        for q in qs:
-            q.stop()
+        query = follow_objects(spark, raw, to, str(tmp_path / "checkpoint"), interval="1 second")
+        query.processAllAvailable()
+        query.stop()
 
     write_objects(raw, src["lines"], src["objects"], keys=set(keys[:half]))
     run()
     write_objects(raw, src["lines"], src["objects"], keys=set(keys[half:]))
     run()
     run()
-    got = Counter(norm_rows(curated_table.read(spark, table).collect(), CURATED_COLUMNS))
+    got = Counter(norm_rows(curated_table.read(spark, to.path).collect(), CURATED_COLUMNS))
     assert got == src["rows"]
 
 
 def test_incremental_rerun_adds_nothing(spark, tmp_path, src):
-    raw = str(tmp_path / "raw")
+    raw, to = str(tmp_path / "raw"), destination(tmp_path)
     write_objects(raw, src["lines"], src["objects"])
-    args = (spark, raw, str(tmp_path / "table"), str(tmp_path / "rejects"), str(tmp_path / "cp"))
-    stream_ingest.run_incremental(*args)
-    n = curated_table.read(spark, str(tmp_path / "table")).count()
-    stream_ingest.run_incremental(*args)
-    assert curated_table.read(spark, str(tmp_path / "table")).count() == n == len(src["expected"])
+    assert ingest.run_incremental(spark, raw, to).written == len(src["expected"])
+    assert ingest.run_incremental(spark, raw, to).written == 0
+    assert curated_table.read(spark, to.path).count() == len(src["expected"])
 
 
 def test_streaming_reports_and_dedupe(spark, tmp_path, src):
@@ -269,19 +266,20 @@ def test_csv_keeps_null_and_empty_apart(spark, tmp_path):
         [(False, "page_view", 1), (False, "", 2), (True, "", 1), (False, 'quoted "x", y', 1)])
 
 
-def test_line_numbers_survive_file_splits(spark, tmp_path, src):
-    from clickflow.sources.landed import read_object_lines
+def test_every_line_is_scanned_with_its_place(spark, tmp_path, src):
     raw = str(tmp_path / "raw")
     write_objects(raw, src["lines"], src["objects"], gz=False)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        got = [(r.object_key, r.line_no, r.line) for r in read_object_lines(spark, raw).collect()]
+        files = list_objects(spark, raw).selectExpr("object_key", "file", "unix_micros(modified) as modified").checkpoint()
+        parts = scan_lines(spark, raw, files).join(files, "file").orderBy("object_key", "start", "row").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     renamed = {k: (k[:-3] + ".ndjson" if k.endswith(".gz") else k) for k in src["objects"].object_key}
-    exp = [(renamed[r.object_key], r.line_no, r.line) for r in src["lines"].itertuples()]
-    assert_same_multiset(got, exp, "line numbers")
+    exp = [(renamed[r.object_key], r.line) for r in src["lines"].sort_values(["object_key", "line_no"]).itertuples()]
+    assert [(r.object_key, r.line) for r in parts] == sorted(exp, key=lambda r: r[0])
+    assert {r.object_key for r in files.collect()} == set(renamed.values())
 
 
 def test_metrics_stream_from_file_metadata(spark, tmp_path, src):
