@@ -122,6 +122,18 @@ def marked_strings(text: Column) -> Column:
     return F.regexp_replace(text, rf'\G((?:[^"]++|{_STRING}(?!\s*+:\s*+"))*+{_STRING}\s*+:\s*+")({value})', f"$1{MARK}$2")
 
 
+def joined_objects(trimmed: Column) -> Column:
+    """The JSON objects of a text that is two or more of them in a row, else an empty array.
+
+    Inside valid JSON a comma must part an object from the next, so a closing brace
+    followed by an opening one, outside strings, stands between two whole objects.
+    """
+    space = f"[{WHITESPACE}]*+"
+    marked = F.regexp_replace(trimmed, rf'\G((?:[^"}}]++|{_STRING}|}}(?!{space}\{{))*+}}){space}(?=\{{)', f"$1{MARK}")
+    whole = lambda part: line_kind(part, parse_object(part, ["event_id"])) == "object"
+    return once(F.split(marked, MARK), lambda parts: F.when((F.size(parts) > 1) & F.forall(parts, whole), parts).otherwise(F.array().cast("array<string>")))
+
+
 def string_field(trimmed: Column, field: str) -> Column:
     """The value of a top-level key when it is a JSON string, else NULL."""
     value = F.from_json(marked_strings(trimmed), T.StructType([T.StructField(field, T.StringType())]))[field]

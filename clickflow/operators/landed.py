@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.json_lines import key_types, once, trim_ws
+from clickflow.functions.json_lines import joined_objects, key_types, once, trim_ws
 from clickflow.functions.numbers import to_double, to_int_truncated
 from clickflow.functions.timestamps import (
     date_text,
@@ -103,6 +103,16 @@ def quarantine_malformed(lines: DataFrame) -> DataFrame:
     return rejected_lines(lines, LINE_KEYS)
 
 
+def rescue_joined_events(lines: DataFrame) -> DataFrame:
+    """Events of lines in which several objects were joined: object_key, line_no, part_no + 22 curated columns.
+
+    A line with anything besides whole objects yields nothing.
+    """
+    parts = lines.select(*LINE_KEYS, F.posexplode(joined_objects(trim_ws(F.col("line")))).alias("pos", "line"))
+    keys = [*LINE_KEYS, "part_no"]
+    return curate(raw_events(parts.withColumn("part_no", F.col("pos") + 1), keys), keep=keys)
+
+
 def _line_counts(lines: DataFrame, with_ts: bool = False) -> DataFrame:
     """Per object: lines, blank, accepted, rejected (and newest event time)."""
     classified = classify_lines(lines, fields=["timestamp"] if with_ts else ["event_id"])

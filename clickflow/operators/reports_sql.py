@@ -144,7 +144,6 @@ ORDER BY year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST,
          total_revenue DESC NULLS LAST, product_category ASC NULLS FIRST
 """
 
-# Report name → reference SQL, for the reports that have one.
 WEEKLY_RETENTION_SQL = """
 WITH weeks AS (SELECT DISTINCT user_id, date_trunc('week', event_timestamp)::DATE AS week FROM curated_history
                WHERE event_timestamp IS NOT NULL AND user_id <> ''),
@@ -156,7 +155,21 @@ FROM weeks JOIN firsts USING (user_id) JOIN sizes USING (cohort_week)
 GROUP BY cohort_week, week_no, cohort_users
 """
 
+BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT session_id, product_id FROM curated_history
+                 WHERE event_type = 'purchase' AND session_id <> '' AND product_id <> ''),
+     products AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
+     pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+               FROM baskets a JOIN baskets b ON a.session_id = b.session_id AND a.product_id < b.product_id
+               GROUP BY 1, 2)
+SELECT product_a, product_b, baskets, x.n AS baskets_a, y.n AS baskets_b,
+       baskets * (SELECT count(DISTINCT session_id) FROM baskets) / (x.n::DOUBLE * y.n) AS lift
+FROM pairs JOIN products x ON x.product_id = product_a JOIN products y ON y.product_id = product_b
+"""
+
+# Report name → reference SQL, for the reports that have one.
 REPORT_SQL = {
+    "bought_together": BOUGHT_TOGETHER_SQL,
     "weekly_retention": WEEKLY_RETENTION_SQL,
     "top_products_brief": TOP_PRODUCTS_BRIEF_SQL,
     "total_events": TOTAL_EVENTS_SQL,

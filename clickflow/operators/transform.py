@@ -76,3 +76,16 @@ def fill_defaults(curated: DataFrame) -> DataFrame:
     filled["product_price"] = F.coalesce(F.col("product_price"), F.lit(0.0))
     filled["quantity"] = F.coalesce(F.col("quantity"), F.lit(0))
     return curated.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in CURATED_COLUMNS])
+
+
+def unify_defaults(curated: DataFrame) -> DataFrame:
+    """Turn placeholders of missing values ('' in text, price and quantity 0) into NULL; undoes :func:`fill_defaults`.
+
+    The revenue of a purchase without price or quantity becomes NULL too; other
+    columns stay as they are. Applying it again changes nothing.
+    """
+    unified = {c: F.when(F.col(c) != F.lit(""), F.col(c)) for c in CURATED_TEXT_FIELDS}
+    unified |= {c: F.when(F.col(c) != 0, F.col(c)) for c in ("product_price", "quantity")}
+    missing = (F.col("event_type") == "purchase") & (unified["product_price"].isNull() | unified["quantity"].isNull())
+    unified["revenue"] = F.when(~F.coalesce(missing, F.lit(False)), F.col("revenue"))
+    return curated.select(*[unified[c].alias(c) if c in unified else F.col(c) for c in CURATED_COLUMNS])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickflow.operators import baskets
 from clickflow.operators import curated as cur
 from clickflow.operators import landed as ld
 from clickflow.sources.tables import curated_history, landed_lines, landed_objects
@@ -92,3 +93,7 @@ def partition_fallback(spark: SparkSession, tables: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     raw = ld.transform_events(landed_lines(spark, tables))
     return cur.load_reconciliation(raw, curated_history(spark, tables))
+
+
+def search_terms(spark: SparkSession, tables: str) -> DataFrame:
+    return baskets.search_terms(landed_lines(spark, tables))

@@ -13,16 +13,18 @@ one destination must not run at the same time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators.curated import dedupe_events
+from clickflow.operators.landed import rescue_joined_events
 from clickflow.operators.parse import KIND, RAW, classify_lines
 from clickflow.operators.transform import curate
-from clickflow.schema import CURATED_COLUMNS, PARTITION_COLUMNS, RAW_FIELDS
+from clickflow.schema import CURATED_SCHEMA, RAW_FIELDS
 from clickflow.sources import curated_table, once
 from clickflow.sources.landed import list_objects, scan_lines, stream_objects
 
@@ -74,6 +76,8 @@ def load_objects(spark: SparkSession, raw_root: str, to: Destination, job: str,
     A run without new objects is logged with zeros, unless ``log_empty`` is off.
     """
     curated_table.create_table(spark, to.table, to.path)
+    # Maintenance may have moved the table.
+    to = replace(to, path=curated_table.location(spark, to.table))
     last = run_log(spark, to).where(F.col("job") == job).agg(F.max("run")).first()[0]
     run = (last or 0) + 1
     if _finish(spark, to, f"{job}-{run}"):  # an earlier call failed while it moved its files
@@ -98,9 +102,9 @@ def load_objects(spark: SparkSession, raw_root: str, to: Destination, job: str,
     return run
 
 
-def _finish(spark: SparkSession, to: Destination, load: str) -> bool:
+def _finish(spark: SparkSession, to: Destination, load: str, tables: list[str] | None = None) -> bool:
     """Move what a complete load has left to move, and make its dates visible."""
-    staged = once.finish(spark, f"{to.log}/journal", load, to._parts)
+    staged = once.finish(spark, f"{to.log}/journal", load, tables or to._parts)
     if staged:
         curated_table.add_partitions(spark, to.table, to.path, f"{to.path}/{once.STAGED}/{staged}")
     return bool(staged)
@@ -135,6 +139,37 @@ def _write_counts(spark: SparkSession, files: DataFrame, lines: DataFrame, place
      .write.parquet(place(to._parts[3])))
 
 
+def rescued_events(spark: SparkSession, to: Destination) -> DataFrame:
+    """Every event rescued from the rejected lines so far: run, object_key, line_no, part_no and the curated columns."""
+    keys = T.StructType([T.StructField("run", T.IntegerType()), T.StructField("object_key", T.StringType()),
+                         T.StructField("line_no", T.IntegerType()), T.StructField("part_no", T.IntegerType())])
+    return spark.read.schema(T.StructType([*keys.fields, *CURATED_SCHEMA.fields])).parquet(once.make_folder(spark, f"{to.log}/rescued"))
+
+
+def rescue_rejects(spark: SparkSession, to: Destination) -> int:
+    """Append the events of rejected lines in which whole objects were joined; returns the run's number.
+
+    A line is rescued once, however often this runs. Rejected lines stay in their
+    store; :func:`rescued_events` tells which of them are mended.
+    """
+    to = replace(to, path=curated_table.location(spark, to.table))
+    tables = [to.path, f"{to.log}/rescued"]
+    run = (rescued_events(spark, to).agg(F.max("run")).first()[0] or 0) + 1
+    if _finish(spark, to, f"rescue-{run}", tables):
+        run += 1
+    done = rescued_events(spark, to).select("object_key", "line_no").distinct()
+
+    def write(place) -> None:
+        left = rejected_lines(spark, to).join(done, ["object_key", "line_no"], "left_anti")
+        found = rescue_joined_events(left).withColumn("run", F.lit(run))
+        found.write.parquet(place(tables[1]))
+        curated_table.append(spark.read.schema(found.schema).parquet(place(tables[1])), place(to.path))
+
+    once.append(spark, f"{to.log}/journal", f"rescue-{run}", tables, write)
+    _finish(spark, to, f"rescue-{run}", tables)
+    return run
+
+
 def follow_objects(spark: SparkSession, raw_root: str, to: Destination, checkpoint: str, job: str = "stream", compat: bool = False,
                    landed_from: str | None = None, available_now: bool = False, interval: str = "60 seconds",
                    max_files_per_trigger: int = 10_000) -> StreamingQuery:

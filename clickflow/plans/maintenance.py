@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from clickflow.operators import landed as ld
 from clickflow.operators.curated import dedupe_events, rows_to_insert
 from clickflow.operators.reports import daily_revenue, events_by_type
+from clickflow.operators.transform import unify_defaults
 from clickflow.schema import CURATED_COLUMNS, PARTITION_COLUMNS
 from clickflow.sources import curated_table
 
@@ -96,3 +97,10 @@ def export_events_by_type(spark: SparkSession, events: DataFrame, path: str) ->
     schema = T.StructType([T.StructField("event_type", T.StringType()),
                            T.StructField("event_count", T.LongType())])
     return curated_table.read_csv(spark, path, schema)
+
+
+def unify_history_defaults(spark: SparkSession, table_name: str, new_path: str) -> None:
+    """Turn the placeholders that one of two writers left for missing values into NULL, in the whole table."""
+    files = curated_table.table_files(spark, table_name)
+    rows = unify_defaults(spark.table(table_name)).hint("rebalance", *PARTITION_COLUMNS)
+    curated_table.replace_rows(spark, table_name, rows, new_path, files)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import curated as cur
 from clickflow.operators import reports as rep
+from clickflow.operators.baskets import bought_together as _bought_together
 from clickflow.operators.transform import fill_defaults as _fill_defaults
 from clickflow.sources.tables import curated_history
 
@@ -152,3 +153,7 @@ def fill_defaults(spark: SparkSession, tables: str) -> DataFrame:
 
 def weekly_retention(spark: SparkSession, tables: str) -> DataFrame:
     return rep.weekly_retention(curated_history(spark, tables))
+
+
+def bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    return _bought_together(curated_history(spark, tables))

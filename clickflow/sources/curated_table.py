@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.schema import CURATED_COLUMNS, CURATED_SCHEMA, PARTITION_COLUMNS
+from clickflow.sources import once
 
 
 def _rebalanced(df: DataFrame) -> DataFrame:
@@ -119,19 +120,16 @@ def compact(spark: SparkSession, name: str, new_path: str, target_file_bytes: in
 
     The current files are sized per partition from file metadata (one small row
     per date); each date gets hash buckets of half the target size, which leaves
-    room for uneven ones, and every (date, bucket) is written by one task. The
-    rewrite goes to ``new_path``;
-    then each partition is repointed to its new folder with one metadata
-    change, so a reader by name sees a partition's old or new files, never a
-    mix, and never a partition with rows missing or doubled. The old files
-    are left in place for readers that started before the switch.
+    room for uneven ones, and every (date, bucket) is written by one task. See
+    :func:`replace_rows` for how the new files take the place of the old ones.
     """
+    files = table_files(spark, name)
     table = spark.table(name)
-    files = table.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("f"),
+    per_file = table.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("f"),
                          F.col("_metadata.file_size").alias("s")).distinct()
-    sizes = files.groupBy(*PARTITION_COLUMNS).agg(F.sum("s").alias("bytes"))
+    sizes = per_file.groupBy(*PARTITION_COLUMNS).agg(F.sum("s").alias("bytes"))
     buckets = sizes.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_COLUMNS],
-                           F.greatest(F.ceil(2 * F.col("bytes") / F.lit(target_file_bytes)), F.lit(1)).alias("n"))
+                           F.when(F.col("bytes") <= 0.9 * target_file_bytes, 1).otherwise(F.ceil(2 * F.col("bytes") / F.lit(target_file_bytes))).alias("n"))
     cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in PARTITION_COLUMNS]
     # One row per date partition: bounded by the number of days, not by the data.
     tagged = table.join(F.broadcast(buckets), cond, "left")
@@ -140,15 +138,41 @@ def compact(spark: SparkSession, name: str, new_path: str, target_file_bytes: in
     out = (tagged.withColumn("_bucket", bucket)
            .repartition(*[F.col(c) for c in PARTITION_COLUMNS], F.col("_bucket"))
            .select(*CURATED_COLUMNS))
-    out.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(new_path)
-    # Repoint every listed partition (metadata only, one entry per date).
+    replace_rows(spark, name, out, new_path, files)
+
+
+def replace_rows(spark: SparkSession, name: str, rows: DataFrame, new_path: str, files: frozenset[str]) -> None:
+    """Put ``rows``, made from the ``files`` of a catalog table, in place of its contents.
+
+    They are written to ``new_path``; then each partition is repointed there with
+    one metadata change. As rows keep their date, a reader by name sees old or new
+    rows of a date, never both and never none. If other files have appeared in the
+    table meanwhile, nothing is changed and the job has to be run again, with
+    another path. The old files stay for readers that are still at work, until
+    someone deletes them.
+    """
+    rows.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(new_path)
+    if table_files(spark, name) != files:
+        raise RuntimeError(f"{name} has changed while it was rewritten; run the job again")
+    # One entry per date.
     for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
         spec = _partition_spec(row["partition"])
-        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{new_path}/{row['partition']}'")
+        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{once.make_folder(spark, new_path + '/' + row['partition'])}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_path}'")
     spark.catalog.refreshTable(name)
 
 
+def table_files(spark: SparkSession, name: str) -> frozenset[str]:
+    """The files that a catalog table consists of now."""
+    spark.catalog.refreshTable(name)
+    return frozenset(spark.table(name).inputFiles())
+
+
+def location(spark: SparkSession, name: str) -> str:
+    """The folder to which a catalog table adds new dates."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def _partition_spec(partition: str) -> str:
     """``year=2026/month=01/day=30`` → ``year='2026', month='01', day='30'`` (default → null)."""
     parts = []
