@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.alignment import edit_distance
+from clickflow.llm.alignment import distances, within
 from clickflow.llm.components import component_labels
 from clickflow.llm.storage import Scratch, stored, table
 
@@ -31,8 +31,8 @@ SIMILARITY = 0.8
 BANDS = 32
 #: Bands of more documents are compared in blocks of about so many.
 CROWD = 16
-BLOCK = 1024
-_BINS = 512
+BLOCK = 320
+_BINS = 8192
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _SEEDS = np.random.default_rng(5).integers(0, 2**64, BANDS, np.uint64)
@@ -61,6 +61,17 @@ def word_hashes(text: str) -> np.ndarray:
     return _mixed((sums[ends] - sums[starts]) * _powers[1, starts])
 
 
+def _labelled(values: np.ndarray) -> np.ndarray:
+    """A hash of each value and how many equal ones stand before it, so that no two are alike."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)]
+    places = np.arange(len(ordered))
+    occurrence = np.empty(len(ordered), np.uint64)
+    occurrence[order] = places - np.maximum.accumulate(np.where(first, places, 0))
+    return _mixed(values + occurrence * _INVERSE)
+
+
 def band_keys(words: np.ndarray) -> np.ndarray:
     """The key of each band; none for texts shorter than a shingle."""
     if len(words) < SHINGLE:
@@ -68,13 +79,7 @@ def band_keys(words: np.ndarray) -> np.ndarray:
     shingles = np.zeros(len(words) - SHINGLE + 1, np.uint64)
     for i in range(SHINGLE):
         shingles = shingles * _ODD + words[i : i + len(shingles)]
-    order = np.argsort(shingles, kind="stable")
-    ordered = shingles[order]
-    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    places = np.arange(len(ordered))
-    occurrence = np.empty(len(ordered), np.uint64)
-    occurrence[order] = places - np.maximum.accumulate(np.where(first, places, 0))
-    labelled = _mixed(shingles + occurrence * _INVERSE)
+    labelled = _labelled(shingles)
     keys = np.empty(BANDS, np.uint64)
     step = max(1, 2_000_000 // len(labelled))
     for band in range(0, BANDS, step):
@@ -127,7 +132,7 @@ def aligned(pairs: DataFrame, words: DataFrame, similarity: float = SIMILARITY)
             for one, other in zip(batch.column("words_a"), batch.column("words_b")):
                 x, y = np.frombuffer(one.as_buffer(), "<u2"), np.frombuffer(other.as_buffer(), "<u2")
                 most = int((1 - similarity) * max(len(x), len(y)) + 1e-9)
-                kept.append(edit_distance(x, y, most) <= most)
+                kept.append(within(x, y, most))
             yield batch.select(["a", "b", *extra]).filter(pa.array(kept, pa.bool_()))
 
     return joined.mapInArrow(check, pairs.select("a", "b", *extra).schema)
@@ -151,7 +156,7 @@ def _classes(docs: DataFrame, similarity: float, stored: Callable[[DataFrame], D
     firsts = stored(found.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     bands = found.select("doc_id", "n_words", "keys").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         F.explode("keys").alias("key"), "doc_id", "n_words")
-    common = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    common = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(bands.join(common, "key"))
     words = stored(found.select("doc_id", "words").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
 
@@ -180,8 +185,13 @@ def _alike(n_words: Column, other: Column, similarity: float) -> Column:
 
 
 def _meetings(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of a document and the centre of one of its keys, the least doc_id, of similar length."""
-    centres = members.groupBy("key").agg(F.min(F.struct("doc_id", "n_words")).alias("centre"))
+    """Pairs (a, b) of a document and the centre of one of its keys, of similar length.
+
+    A key's centre is the document that meets most others in all its keys together:
+    of many copies with changes of their own, the one nearest to the original.
+    """
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "doc_id").groupBy("key").agg(F.max(F.struct("met", "doc_id", "n_words")).alias("centre"))
     met = members.join(centres, "key").where(F.col("doc_id") != F.col("centre.doc_id"))
     return met.where(_alike(F.col("n_words"), F.col("centre.n_words"), similarity)).select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
 
@@ -205,54 +215,70 @@ def links_in_blocks(members: DataFrame, words: DataFrame, similarity: float = SI
     """Links (a, b) that join all near-duplicates which share a key and are of different classes.
 
     A key's documents are dealt into blocks, and every two blocks meet in one task.
+    Two documents are compared for the least key that they share only.
     """
     blocks = F.ceil(F.col("n") / BLOCK)
+    keys = members.groupBy("doc_id").agg(F.array_sort(F.collect_set("key")).alias("keys"))  # one for each band at most
     dealt = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     dealt = dealt.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "class")
 
     def compare(rows: pa.Table) -> pa.Table:
-        block, ids, classes = (rows.column(c).to_numpy() for c in ("block", "doc_id", "class"))
+        key, block, ids, classes = (rows.column(c).to_numpy() for c in ("key", "block", "doc_id", "class"))
+        apart = np.ones((len(ids), len(ids)), bool) if block.min() == block.max() else block[:, None] != block
+        holders: dict[int, list[int]] = {}
+        for i, own in enumerate(rows.column("keys").to_pylist()):
+            for earlier in own[: own.index(key[0])]:
+                holders.setdefault(earlier, []).append(i)
+        for holding in holders.values():
+            apart[np.ix_(holding, holding)] = False
         texts = [np.frombuffer(text.as_buffer(), "<u2") for text in rows.column("words")]
-        found = _joining_pairs(texts, classes, block if block.min() < block.max() else None, similarity)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        a, b = np.array(_joining_pairs(texts, classes, apart, similarity), np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    return dealt.join(words, "doc_id").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+    return dealt.join(words, "doc_id").join(keys, "doc_id").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def _joining_pairs(texts: list[np.ndarray], classes: np.ndarray, sides: np.ndarray | None, similarity: float) -> list[tuple[int, int]]:
-    """Pairs of near-duplicates that join all classes which any pair joins; with `sides` only pairs across them count.
+def _least_changes(texts: list[np.ndarray]) -> np.ndarray:
+    """A lower bound of the edit distance of every two texts.
 
-    An edit takes away one word and adds one at most, so the words that only one
-    text has bound the distance from below. The likeliest pairs are aligned first,
-    and no pair whose classes are joined by then.
+    An edit changes at most one word and at most three spans of three words. Words
+    and spans are labelled by occurrence and hashed, so that the product of two
+    texts' counts is never below what they share.
+    """
+    least = np.zeros((len(texts), len(texts)), np.float32)
+    for span in (1, SHINGLE):
+        counts = np.zeros((len(texts), _BINS), np.float32)
+        for row, text in zip(counts, texts):
+            spans = np.zeros(max(len(text) - span + 1, 0), np.uint64)
+            for i in range(span):
+                spans = spans * _ODD + text[i : i + len(spans)] + np.uint64(1)
+            row[:] = np.bincount((_labelled(spans) % np.uint64(_BINS)).astype(np.int64), minlength=_BINS)
+        sizes = counts.sum(1)
+        least = np.maximum(least, (np.maximum(sizes[:, None], sizes) - counts @ counts.T) / span)
+    return np.ceil(least - 1e-3)
+
+
+def _joining_pairs(texts: list[np.ndarray], classes: np.ndarray, apart: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of near-duplicates that join all classes which any pair joins; only pairs marked in `apart` count.
+
+    Each text is aligned with all later ones that may be near and are of another class by then.
     """
     lengths = np.array([len(text) for text in texts])
-    # Counts up to a limit differ no more than the counts themselves.
-    counts = np.array([np.minimum(np.bincount(text % _BINS, minlength=_BINS), 255) for text in texts], np.int16)
-    pairs = []
-    for i in range(len(texts) - 1):
-        others = np.arange(i + 1, len(texts))
-        most = ((1 - similarity) * np.maximum(lengths[i], lengths[others]) + 1e-9).astype(int)
-        meets = (classes[others] != classes[i]) & (np.abs(lengths[others] - lengths[i]) <= most)
-        if sides is not None:
-            meets &= sides[others] != sides[i]
-        others, most = others[meets], most[meets]
-        if len(others):
-            change = counts[others] - counts[i]
-            added = np.maximum(change, 0).sum(1, dtype=np.int64)
-            least = np.maximum(added, added - change.sum(1, dtype=np.int64))
-            near = least <= most
-            pairs.append(np.stack([least[near], np.full(near.sum(), i), others[near], most[near]]))
-    if not pairs:
+    most = ((1 - similarity) * np.maximum(lengths[:, None], lengths) + 1e-9).astype(int)
+    near = np.triu(apart & (classes[:, None] != classes) & (np.abs(lengths[:, None] - lengths) <= most), 1)
+    if not near.any():
         return []
-    pairs = np.concatenate(pairs, axis=1)
-    joined = np.unique(classes, return_inverse=True)[1]
-    found = []
-    for _, i, j, most in pairs[:, np.argsort(pairs[0], kind="stable")].T.tolist():
-        if joined[i] != joined[j] and edit_distance(texts[i], texts[j], most) <= most:
-            joined[joined == joined[j]] = joined[i]
-            found.append((i, j))
+    near &= _least_changes(texts) <= most
+    near |= near.T
+    joined, found = np.unique(classes, return_inverse=True)[1], []
+    # Texts with most possible neighbours first: they join many at once.
+    for i in np.argsort(-near.sum(1), kind="stable").tolist():
+        others = np.flatnonzero(near[i] & (joined != joined[i]))
+        near[i], near[:, i] = False, False
+        for j in others[distances(texts[i], [texts[j] for j in others]) <= most[i, others]].tolist():
+            if joined[i] != joined[j]:
+                joined[joined == joined[j]] = joined[i]
+                found.append((i, j))
     return found
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickflow.llm import components, mixing, near_duplicates, nearest, packing, url_filter
-from clickflow.llm.alignment import banded_distance, edit_distance
+from clickflow.llm.alignment import distances, edit_distance, within
 from clickflow.llm.tokens import byte_bpe, default_vocabulary
 
 
@@ -104,23 +104,32 @@ def test_small_sources_keep_their_words_beside_a_large_one(spark):
     assert max(b - a for a, b in zip([0, *small], [*small, len(slots)])) < len(slots) / 8
 
 
-def test_alignment_equals_the_edit_distance():
+def test_alignments_equal_the_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
         for i, x in enumerate(a, 1):
-            fresh = [i]
+            before, row[0] = row[0], i
             for j, y in enumerate(b, 1):
-                fresh.append(min(row[j] + 1, fresh[-1] + 1, row[j - 1] + (x != y)))
-            row = fresh
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
         return row[-1]
 
     rng = random.Random(9)
-    for _ in range(300):
-        a = [rng.randrange(rng.choice([4, 500])) for _ in range(rng.randrange(60))]
-        b = [x for x in a if rng.random() > 0.05]
-        b = [rng.randrange(500) if rng.random() < 0.05 else x for x in b]
-        x, y, most = np.array(a, np.uint16), np.array(b, np.uint16), rng.randrange(14)
-        assert banded_distance(x, y, most) == min(distance(a, b), most + 1) <= edit_distance(x, y, most)
+    for _ in range(400):
+        a = rng.choices(range(rng.choice([2, 5, 60])), k=rng.randrange(0, 50))
+        others = []
+        for _ in range(4):
+            b = list(a)
+            for _ in range(rng.randrange(0, 14)):
+                place = rng.randrange(len(b) + 1)
+                b[place : place + rng.randrange(2)] = rng.choices(range(60), k=rng.randrange(2))
+            others.append(b)
+        exact = [distance(a, b) for b in others]
+        arrays = [np.array(b, np.uint16) for b in [a, *others]]
+        assert distances(arrays[0], arrays[1:]).tolist() == exact
+        for b, true in zip(arrays[1:], exact):
+            most = rng.randrange(0, 16)
+            assert edit_distance(arrays[0], b, most) == min(true, most + 1)
+            assert within(arrays[0], b, most) == (true <= most)
 
 
 def test_components_of_long_chains(spark):
