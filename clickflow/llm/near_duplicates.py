@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 BANDS = 32
 #: Bands of more documents are compared in blocks of about so many.
 CROWD = 16
-BLOCK = 320
+BLOCK = 512
 _BINS = 8192
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -238,24 +238,41 @@ def links_in_blocks(members: DataFrame, words: DataFrame, similarity: float = SI
     return dealt.join(words, "doc_id").join(keys, "doc_id").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def _least_changes(texts: list[np.ndarray]) -> np.ndarray:
-    """A lower bound of the edit distance of every two texts.
+def _hashed_spans(text: np.ndarray, span: int) -> np.ndarray:
+    """A hash of every span of so many words, labelled by occurrence."""
+    spans = np.zeros(max(len(text) - span + 1, 0), np.uint64)
+    for i in range(span):
+        spans = spans * _ODD + text[i : i + len(spans)] + np.uint64(1)
+    return _labelled(spans)
 
-    An edit changes at most one word and at most three spans of three words. Words
-    and spans are labelled by occurrence and hashed, so that the product of two
-    texts' counts is never below what they share.
+
+def _least_changes(spans: list[np.ndarray], span: int) -> np.ndarray:
+    """A lower bound of the edit distance of every two texts, from their hashed spans.
+
+    An edit changes at most as many spans as a span has words. The spans are counted
+    in bins, so that the product of two texts' counts is never below what they share;
+    eight times as many bins as spans keep it close.
     """
-    least = np.zeros((len(texts), len(texts)), np.float32)
+    sizes = np.array([len(x) for x in spans], np.float32)
+    bins = 1 << (8 * int(sizes.max()) | 1).bit_length()
+    counts = np.zeros((len(spans), min(bins, _BINS)), np.float32)
+    for row, x in zip(counts, spans):
+        row[:] = np.bincount((x % np.uint64(len(row))).astype(np.int64), minlength=len(row))
+    return np.ceil((np.maximum(sizes[:, None], sizes) - counts @ counts.T) / span - 1e-3)
+
+
+def _drop_unlike(near: np.ndarray, texts: list[np.ndarray], lengths: np.ndarray, most: np.ndarray, similarity: float) -> None:
+    """Clear the pairs in `near` whose words, or spans of three words, rule them out. Texts meet those of similar length only."""
+    # Lengths of a pair lie in the same or in neighbouring levels; the margin keeps exact ratios from skipping one.
+    levels = np.floor(np.log(np.maximum(lengths, 1)) / (1e-9 - np.log(similarity)))
     for span in (1, SHINGLE):
-        counts = np.zeros((len(texts), _BINS), np.float32)
-        for row, text in zip(counts, texts):
-            spans = np.zeros(max(len(text) - span + 1, 0), np.uint64)
-            for i in range(span):
-                spans = spans * _ODD + text[i : i + len(spans)] + np.uint64(1)
-            row[:] = np.bincount((_labelled(spans) % np.uint64(_BINS)).astype(np.int64), minlength=_BINS)
-        sizes = counts.sum(1)
-        least = np.maximum(least, (np.maximum(sizes[:, None], sizes) - counts @ counts.T) / span)
-    return np.ceil(least - 1e-3)
+        open_ = near.any(0) | near.any(1)
+        spans = {i: _hashed_spans(texts[i], span) for i in np.flatnonzero(open_).tolist()}
+        for level in np.unique(levels[open_]):
+            rows = np.flatnonzero(open_ & ((levels == level) | (levels == level + 1)))
+            pairs = np.ix_(rows, rows)
+            if near[pairs].any():
+                near[pairs] &= _least_changes([spans[i] for i in rows.tolist()], span) <= most[pairs]
 
 
 def _joining_pairs(texts: list[np.ndarray], classes: np.ndarray, apart: np.ndarray, similarity: float) -> list[tuple[int, int]]:
@@ -268,7 +285,7 @@ def _joining_pairs(texts: list[np.ndarray], classes: np.ndarray, apart: np.ndarr
     near = np.triu(apart & (classes[:, None] != classes) & (np.abs(lengths[:, None] - lengths) <= most), 1)
     if not near.any():
         return []
-    near &= _least_changes(texts) <= most
+    _drop_unlike(near, texts, lengths, most, similarity)
     near |= near.T
     joined, found = np.unique(classes, return_inverse=True)[1], []
     # Texts with most possible neighbours first: they join many at once.
