@@ -1,11 +1,11 @@
 """Mixing sources to target weights along a low-discrepancy schedule.
 
-Each source's documents are shuffled and laid end to end, again and again up to
-its target, and cut into blocks of equal length. A source's blocks stand at equal
-distances in the unit interval, begun at a point of the golden ratio's sequence,
-and the slots of the schedule take all blocks in that order. So every source gets
-all its blocks, and every stretch of the mix, however short, holds the sources in
-nearly their weights.
+The points of the van der Corput sequence go through the cumulative weights of the
+sources: each gives a slot to the source in whose share it falls, until every source
+has the slots of its target. Each source's documents are shuffled and laid end to
+end, again and again up to the target, and cut into blocks of equal length, which
+take the source's slots by rank. So every stretch of the mix, however short, holds
+the sources in nearly their weights.
 """
 
 from __future__ import annotations
@@ -20,11 +20,9 @@ from clickflow.llm.storage import stored, table
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 1024
-#: Fraction of the golden ratio.
-GOLDEN = 0.6180339887498949
-#: Blocks that are laid out from one row, and ranges of the unit interval that are ranked apart.
+#: Points that are laid out from one row, and (as a power of two) turns that are ranked together at most.
 _RUN = 4096
-_BINS = 1024
+_BIN_BITS = 17
 
 
 def word_count(text: Column) -> Column:
@@ -63,17 +61,33 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix's slots: slot, source_no, block (the slot's rank in its source), words.
 
-    The last slot of a source takes only what its target still lacks.
+    With 2^m points, at least as many as there are blocks, the van der Corput
+    sequence reaches each multiple of 2^-m once. A source's share of the unit
+    interval therefore holds no fewer points than the source has blocks; later
+    points of a source that has run out are left out. The last slot of a source
+    takes only what its target still lacks.
     """
     sources = targets.select("source_no", F.round("target").cast("long").alias("all_words")).where("all_words > 0")
     sources = sources.withColumn("blocks", F.ceil(F.col("all_words") / block_words))
-    runs = sources.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1, F.lit(_RUN).cast("long"))))
-    blocks = runs.repartition("source_no", "first").withColumn("block", F.explode(F.sequence("first", F.least(F.col("first") + _RUN, "blocks") - 1)))
-    begin = (F.col("source_no") + 1) * GOLDEN % 1
-    placed = blocks.withColumn("point", (F.col("block") + begin) / F.col("blocks")).withColumns({
-        "bin": F.floor(F.col("point") * _BINS), "one": F.lit(1).cast("long"),
-        "words": F.least(F.lit(block_words), F.col("all_words") - F.col("block") * block_words)})
-    return with_running_sum(placed, [], "bin", ["point", "source_no"], "one", "slot").select("slot", "source_no", "block", "words")
+    total = sources.agg(F.sum("blocks")).first()[0] or 1
+    bits = max(1, (total - 1).bit_length())
+    upto = F.sum("blocks").over(Window.orderBy("source_no"))  # one row for each source
+
+    def first_point(blocks: Column) -> Column:
+        """The least multiple of 2^-m that is not below the share of the blocks before."""
+        scaled = blocks.cast("decimal(19,0)") * F.lit(1 << bits).cast("decimal(19,0)")
+        return F.call_function("div", scaled + F.lit(total - 1), F.lit(total))
+
+    shares = sources.withColumn("upto", upto).withColumns({"low": first_point(F.col("upto") - F.col("blocks")), "high": first_point(F.col("upto")) - 1})
+    runs = shares.withColumn("first", F.explode(F.sequence("low", "high", F.lit(_RUN).cast("long"))))
+    points = runs.repartition("source_no", "first").withColumn("point", F.explode(F.sequence("first", F.least(F.col("first") + _RUN - 1, "high"))))
+    # A point's turn in the sequence has its digits in reverse.
+    turn = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")
+    drawn = points.select("source_no", "blocks", "all_words", turn.alias("turn"), F.lit(1).cast("long").alias("one"))
+    drawn = drawn.withColumn("bin", F.shiftright("turn", min(_BIN_BITS, max(0, bits - 10))))
+    ranked = with_running_sum(drawn, ["source_no"], "bin", ["turn"], "one", "block").where("block < blocks")
+    ranked = ranked.withColumn("words", F.least(F.lit(block_words), F.col("all_words") - F.col("block") * block_words))
+    return with_running_sum(ranked, [], "bin", ["turn"], "one", "slot").select("slot", "source_no", "block", "words")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
@@ -88,7 +102,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "source", word_count(F.col("text")).alias("size")))
     targets = stored(source_targets(sized, weights, max_repeats))
     shuffled = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source)
-    shuffled = shuffled.withColumn("order", F.xxhash64("doc_id", F.lit(seed))).withColumn("bucket", hash_bucket(F.col("order")))
+    shuffled = shuffled.withColumn("order", F.xxhash64("doc_id", F.lit(seed))).withColumn("bucket", hash_bucket(F.col("order"), sized.count()))
     placed = with_running_sum(shuffled, ["source_no"], "bucket", ["order", "row"], "size", "place")
     # The source's words repeat end to end; a document is met again in every turn up to the target.
     turns = F.expr("sequence(0L, greatest(0L, cast(ceil((target - place) / greatest(source_size, 1L)) as bigint) - 1L))")

@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences by best-two-fit.
 
 A sequence is filled greedily with the longest pieces that fit. Then its smallest
-piece is taken out if two unpacked pieces fill the widened gap more tightly.
+piece is taken out if two unpacked pieces fill the widened gap more tightly. Small
+pieces are kept back for the gaps that remain, as they fit almost anywhere.
 
 The rule looks at lengths only, and there are at most `capacity` different ones.
 So the sequences are planned on the histogram of lengths: equal sequences are
@@ -98,23 +99,44 @@ def _best_pair(left: np.ndarray, gap: int) -> tuple[int, int]:
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """The pieces' lengths of each kind of sequence, and how many are of it.
 
-    Best-two-fit, unless filling greedily alone takes fewer sequences.
+    Pieces under a quarter of the capacity wait until the others are packed. They
+    fill the gaps that are left, the smallest gaps first, and then sequences of their own.
     """
-    plans = (plan_kinds(histogram, capacity, replace) for replace in (True, False))
-    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+    small = {length: count for length, count in histogram.items() if 4 * length < capacity}
+    large = {length: count for length, count in histogram.items() if length not in small}
+    left, plan = _counts(small, capacity), []
+    for bin_, repeats in sorted(plan_kinds(large, capacity), key=lambda kind: capacity - sum(kind[0])):
+        while repeats:
+            added = _greedy(left.copy(), capacity - sum(bin_))
+            taken = _take(left, added, repeats) if added else repeats
+            plan.append((bin_ + added, taken))
+            repeats -= taken
+    return plan + plan_kinds({length: int(left[length]) for length in small}, capacity)
+
+
+def _counts(histogram: dict[int, int], capacity: int) -> np.ndarray:
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, count in histogram.items():
+        counts[length] = count
+    return counts
 
 
-def plan_kinds(histogram: dict[int, int], capacity: int, replace: bool) -> list[tuple[list[int], int]]:
-    """Fill sequences greedily from counts of lengths and, with `replace`, exchange their smallest pieces for two."""
-    left = np.zeros(capacity + 1, np.int64)
-    for length, count in histogram.items():
-        left[length] = count
-    plan = []
+def _take(left: np.ndarray, bin_: list[int], most: int) -> int:
+    """Take the pieces of as many equal sequences as `left` holds, `most` at the utmost; returns their number."""
+    lengths, used = np.unique(bin_, return_counts=True)
+    repeats = min(most, int((left[lengths] // used).min()))
+    left[lengths] -= used * repeats
+    return repeats
+
+
+def plan_kinds(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
+    """Best-two-fit: fill each sequence greedily, then exchange its smallest piece for two that fit more tightly."""
+    left, plan = _counts(histogram, capacity), []
     while left.any():
         trial = left.copy()
         bin_ = _greedy(trial, capacity)
         gap = capacity - sum(bin_)
-        while replace and gap and trial.any():
+        while gap and trial.any():
             smallest = bin_[-1]
             pair = _best_pair(trial, gap + smallest)
             if sum(pair) <= smallest:
@@ -124,11 +146,8 @@ def plan_kinds(histogram: dict[int, int], capacity: int, replace: bool) -> list[
             trial[pair[1]] -= 1
             bin_ = sorted([*bin_[:-1], *pair], reverse=True)
             gap = capacity - sum(bin_)
-        lengths, used = np.unique(bin_, return_counts=True)
         # The next sequences come out the same as long as no used length runs out.
-        repeats = int((left[lengths] // used).min())
-        left[lengths] -= used * repeats
-        plan.append((bin_, repeats))
+        plan.append((bin_, _take(left, bin_, int(left.max()))))
     return plan
 
 
@@ -154,9 +173,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     reaches the driver. Without pieces the result is empty.
     """
     order = F.xxhash64("doc_id", "piece", "start")
-    pieces = stored(pieces.withColumns({"__order": order, "__bucket": hash_bucket(order), "__one": F.lit(1).cast("long")}))
+    pieces = stored(pieces.withColumns({"__order": order, "__one": F.lit(1).cast("long")}))
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = _places(plan_sequences(histogram, capacity))
+    pieces = pieces.withColumn("__bucket", hash_bucket(F.col("__order"), sum(histogram.values())))
     ranked = with_running_sum(pieces, ["length"], "__bucket", ["__order", "doc_id", "piece"], "__one", "__rank")
     columns = [c for c in pieces.columns if not c.startswith("__")]
     schema = ranked.select(*columns, F.col("__rank").alias("sequence_id"), F.col("__rank").alias("offset")).schema

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def hash_bucket(order_hash: Column, bits: int = 8) -> Column:
-    """The leading bits of a 64-bit hash: buckets that follow the order of the hash."""
-    return F.shiftright(order_hash, 64 - bits)
+def hash_bucket(order_hash: Column, rows: int) -> Column:
+    """The leading bits of a 64-bit hash: buckets that follow the order of the hash, of at most about 100,000 of the rows."""
+    return F.shiftright(order_hash, 64 - max(8, (rows // 100_000).bit_length()))
 
 
 def with_running_sum(df: DataFrame, groups: list[str], bucket: str, order: list[str], value: str, name: str) -> DataFrame:

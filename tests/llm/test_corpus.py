@@ -43,10 +43,10 @@ def test_last_stage_returns_the_tokens_of_every_document(spark, odd_docs):
 def test_plan_equals_packing_one_sequence_after_the_other():
     rng = np.random.default_rng(7)
     histogram = dict(zip(*map(np.ndarray.tolist, np.unique(rng.integers(1, 65, 3000), return_counts=True))))
-    planned = packing.plan_kinds(histogram, 64, replace=True)
+    planned = packing.plan_kinds(histogram, 64)
     one_by_one, left = [], dict(histogram)
     while left:
-        bin_ = packing.plan_kinds(left, 64, replace=True)[0][0]
+        bin_ = packing.plan_kinds(left, 64)[0][0]
         one_by_one.append(bin_)
         for length in bin_:
             left[length] -= 1
@@ -72,7 +72,9 @@ def test_plan_takes_no_more_sequences_than_best_fit_decreasing():
 def test_two_pieces_replace_the_smallest_if_they_fill_more():
     assert packing.plan_sequences({7: 1, 2: 1, 1: 1}, 10) == [([7, 2, 1], 1)]
     # 6 + 3 leaves a gap of 1; 2 + 2 fill the widened gap of 4.
-    assert packing.plan_sequences({6: 1, 3: 1, 2: 2}, 10)[0][0] == [6, 2, 2]
+    assert packing.plan_kinds({6: 1, 3: 1, 2: 2}, 10)[0][0] == [6, 2, 2]
+    # The pieces of 2 wait for the gap beside 22 and 12.
+    assert packing.plan_sequences({22: 1, 12: 1, 10: 1, 8: 1, 2: 3}, 40) == [([22, 12, 2, 2, 2], 1), ([10, 8], 1)]
 
 
 def test_mix_meets_its_targets_and_repeats_no_document_too_often(spark, odd_docs, no_docs):
