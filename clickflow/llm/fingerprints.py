@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.storage import table
@@ -131,6 +131,13 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(mark, "doc_id long, n_chars long, fingerprint string")
 
 
+def _below(value: Column, rising: list, kind: str) -> Column:
+    """How many of the rising values are below `value`, found by halving."""
+    values = F.array(*map(F.lit, rising)).cast(f"array<{kind}>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(rising).bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(values, at + step - 1) < value, at + step).otherwise(at))
+
+
 def with_next_document(docs: DataFrame, rows_per_part: int = 5_000) -> DataFrame:
     """Documents dealt into parts of neighbouring ids, for tasks that need each one's successor.
 
@@ -145,16 +152,15 @@ def with_next_document(docs: DataFrame, rows_per_part: int = 5_000) -> DataFrame
     parts = max(1, min(count // rows_per_part, 10_000))
     quantiles = ids.approxQuantile("key", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
     # Quantiles are doubles, which large ids don't fit; the parts' upper ends are real ids, so that a part's first row is known by its id.
-    rough = F.array(*map(F.lit, sorted({*quantiles}))).cast("array<double>")
-    near = F.size(F.filter(rough, lambda bound: bound < F.col("key").cast("double")))
+    near = _below(F.col("key").cast("double"), sorted({*quantiles}), "double")
     ends = sorted(row["end"] for row in ids.groupBy(near.alias("near")).agg(F.max("key").alias("end")).collect())
-    bounds = F.array(*[F.lit(end).cast("long") for end in ends]) if ends else F.array().cast("array<long>")
-    part = F.size(F.filter(bounds, lambda end: end < F.col("key")))
-    following = F.when(F.array_contains(bounds, F.col("key")), F.pmod(part + 1, F.lit(max(len(ends), 1))))
+    part = _below(F.col("key"), ends, "long")
+    is_end = F.get(F.array(*map(F.lit, ends)).cast("array<long>"), part) == F.col("key")
+    following = F.when(is_end, F.pmod(part + 1, F.lit(max(len(ends), 1))))
     own = F.struct(part.alias("part"), F.lit(False).alias("guest"))
     guest = F.struct(following.alias("part"), F.lit(True).alias("guest"))
     copies = keyed.withColumn("copy", F.explode(F.when(following.isNull(), F.array(own)).otherwise(F.array(own, guest))))
-    return copies.select("copy.part", "copy.guest", F.when(F.col("key") > lowest, F.col("key")).alias("doc_id"), "text").repartition(
+    return copies.select("copy.part", "copy.guest", F.when(F.col("key") > lowest, F.col("key")).alias("doc_id"), "text").repartitionById(
         max(len(ends), 1), "part").sortWithinPartitions("part", "guest", F.col("doc_id").desc_nulls_last(), "text")
 
 

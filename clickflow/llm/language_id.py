@@ -42,7 +42,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _vector(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     values = (1 + np.log(counts)) * idf[features]
-    return values / np.sqrt(values @ values)
+    return (values / np.sqrt(values @ values)).astype(np.float32)
 
 
 def has_letter(text: str | None) -> bool:
@@ -86,7 +86,7 @@ def fit_weights(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
     for _ in range(epochs):
         for i in order.permutation(len(vectors)):
             features, values = vectors[i]
-            rows, values = np.append(features, FEATURES), np.append(values, 1.0)
+            rows, values = np.append(features.astype(np.int64), FEATURES), np.append(values, 1.0)
             w = weights(rows)
             error = softmax(values @ w)
             error[labels[i]] -= 1
@@ -140,20 +140,21 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from `text` and `lang`; rows where either is null or the text has no letter are passed over.
 
-    About `sample` texts reach the driver as n-gram counts: as many of each
-    language, chosen by the hash of the text, so that runs agree. A fifth of them
-    fits the temperature.
+    About `sample` different texts reach the driver as n-gram counts: as many of each
+    language, chosen by the hash of the text, so that runs agree; a repeated text
+    counts once. A fifth of them fits the temperature.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    per_language = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")).collect()
+    per_language = {row["lang"]: row["texts"] for row in counts}
     languages = sorted(per_language)
     if not languages:
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES + 1, 0)))
-    idf = np.log((1 + sum(per_language.values())) / (1 + document_frequencies(labelled))) + 1
+    idf = np.log((1 + sum(row["rows"] for row in counts)) / (1 + document_frequencies(labelled))) + 1
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in per_language.items() for x in (lang, sample / len(languages) / n)]), F.col("lang"))
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = sorted((row["lang"], bytes(row["features"]), bytes(row["counts"])) for row in _ngrams(drawn).collect())
-    grams = [(np.frombuffer(f, "<u2").astype(np.int64), np.frombuffer(c, "<u4")) for _, f, c in rows]
+    rows = sorted((row["lang"], bytes(row["features"]), bytes(row["counts"])) for row in _ngrams(drawn.distinct()).collect())
+    grams = [(np.frombuffer(f, "<u2"), np.frombuffer(c, "<u4")) for _, f, c in rows]
     labels = np.array([languages.index(row[0]) for row in rows], np.int64)
     kept_out = np.arange(len(rows)) % 5 == 4
     vectors = [(features, _vector(features, counts, idf)) for features, counts in grams]
@@ -164,7 +165,11 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score to the rows; only `text` is looked at. A text without a letter or null is `und`, 0."""
+    """Add lang_pred and score to the rows; only `text` is looked at. A text without a letter or null is `und`, 0.
+
+    Columns of these names that the rows have already are replaced.
+    """
+    docs = docs.drop("lang_pred", "score")
     columns = docs.columns
     schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     for field in schema:
@@ -185,8 +190,10 @@ def in_known_language(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
 
     Texts without a letter go, as do those whose language scores below `least_score`.
     """
-    found = with_language(docs, train(docs)).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = with_language(docs.select("text", F.struct("*").alias("row")), train(docs))
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
+    return known.select(*[
+        F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def in_training(doc_id: Column) -> Column:

@@ -9,9 +9,10 @@ is tested for being drawn at random from its encoding's alphabet:
 * serial correlation: does a character tell anything about the next one?
 
 The smallest of the three p-values, times three, is the string's. Short strings
-pass more easily by chance, so the p-value that a string needs is set for each
-length band over all strings of all texts, such that an estimated share of at most
-`false_share` of those reported is not random. Only built-in functions run.
+pass more easily by chance, so every length band needs a p-value of its own. Where
+all strings of all texts show that more than `false_share` of a band's reported
+strings are not random, the band needs a greater one. A key is thus found whether it
+stands alone or among many. Only built-in functions run.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVW
 ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", _UPPER + "234567", _DIGITS + _LOWER, _DIGITS + _UPPER, _DIGITS + _LOWER + _UPPER, _DIGITS + _LOWER + _UPPER + "+/-_")
 #: Least lengths of the bands.
 BANDS = (20, 24, 32, 48, 64)
+#: p-values that the bands need at least: under a twentieth of ordinary names of such lengths, words joined with a year, reach them.
+LEAST_P = (0.3, 0.1, 0.04, 0.04, 0.04)
 _STEPS = 50
 
 
@@ -123,22 +126,27 @@ def _band(length: Column) -> Column:
 def needed_p_values(tested: DataFrame, false_share: float) -> list[float]:
     """For each length band, the p-value above which strings are reported; above 1 if no value serves.
 
-    p-values of random strings are spread evenly, so twice those above one half
-    estimate their number. Only a histogram of fixed size reaches the driver.
+    Only a histogram of fixed size reaches the driver.
     """
     step = F.least(F.floor(F.col("p") * _STEPS), F.lit(_STEPS - 1))
     counts = [[0] * _STEPS for _ in BANDS]
     for band, i, n in tested.groupBy(_band(F.length("value")).alias("band"), step.alias("step")).count().collect():
         counts[band][i] = n
-    needed = []
-    for histogram in counts:
-        random = 2 * sum(histogram[_STEPS // 2 :])
-        for i in range(_STEPS + 1):
-            above = sum(histogram[i:])
-            if above and random * (1 - i / _STEPS) >= (1 - false_share) * above:
-                break
-        needed.append(i / _STEPS if i < _STEPS else 2.0)
-    return needed
+    return [needed_p_value(histogram, least, false_share) for histogram, least in zip(counts, LEAST_P)]
+
+
+def needed_p_value(histogram: list[int], least: float, false_share: float) -> float:
+    """The first p-value from `least` on above which no more than `false_share` of the strings are shown not to be random.
+
+    p-values of random strings are spread evenly, so twice those above one half
+    estimate their number. What chance explains, two standard deviations, proves nothing.
+    """
+    random = 2 * sum(histogram[_STEPS // 2 :])
+    for i in range(round(least * _STEPS), _STEPS):
+        above = sum(histogram[i:])
+        if above - random * (1 - i / _STEPS) <= false_share * above + 2 * above**0.5:
+            return i / _STEPS
+    return 2.0
 
 
 def find_secrets(docs: DataFrame, keep: list[str] | None = None, false_share: float = 0.05) -> DataFrame:
