@@ -90,3 +90,18 @@ def test_deduplication_reads_its_input_once(spark, tmp_path):
     spark.createDataFrame([], CURATED_SCHEMA).write.parquet(str(tmp_path / "events"))
     plan = dedupe_events(spark.read.parquet(str(tmp_path / "events")))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and CURATED_COLUMNS
+
+
+def test_deduplicating_stream_needs_no_python_call_per_event(spark, tmp_path):
+    raw, table = str(tmp_path / "raw"), tmp_path / "table"
+    # Made-up events: each id twice in one object and once in a later one, and rows without an id.
+    ids = [str(n % 3000) for n in range(6000)] + [""] * 10
+    for name, age in (("a.json", 2), ("b.json", 1)):
+        land(raw, name, [{"event_id": i, "city": name, "timestamp": "2026-05-20T00:00:00Z"} for i in ids], timedelta(minutes=age))
+    query = ingest.start_dedupe_stream(spark, raw, str(table), str(tmp_path / "cp"), keep_line=True, available_now=True, max_files_per_trigger=1)
+    query.awaitTermination()
+    states = [state.operatorName for progress in query.recentProgress for state in progress.stateOperators]
+    assert set(states) == {"dedupe"} and query.lastProgress.stateOperators[0].numRowsTotal == 3000
+    rows = spark.read.parquet(str(table)).collect()
+    assert sorted((r.line_no, r.city) for r in rows if r.event_id != "") == [(n, "a.json") for n in range(1, 3001)]
+    assert sum(r.event_id == "" for r in rows) == 20
