@@ -92,7 +92,7 @@ def test_deduplication_reads_its_input_once(spark, tmp_path):
     assert plan.count("Relation [") == 1 and CURATED_COLUMNS
 
 
-def test_deduplicating_stream_needs_no_python_call_per_event(spark, tmp_path):
+def test_deduplicating_stream_needs_no_python_call_per_event_and_few_files(spark, tmp_path):
     raw, table = str(tmp_path / "raw"), tmp_path / "table"
     # Made-up events: each id twice in one object and once in a later one, and rows without an id.
     ids = [str(n % 3000) for n in range(6000)] + [""] * 10
@@ -105,3 +105,4 @@ def test_deduplicating_stream_needs_no_python_call_per_event(spark, tmp_path):
     rows = spark.read.parquet(str(table)).collect()
     assert sorted((r.line_no, r.city) for r in rows if r.event_id != "") == [(n, "a.json") for n in range(1, 3001)]
     assert sum(r.event_id == "" for r in rows) == 20
+    assert len(list(table.rglob("*.parquet"))) <= 2 * ingest.FILES_PER_DATE
