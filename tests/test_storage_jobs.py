@@ -301,3 +301,20 @@ def test_landing_roots_of_every_form():
     for root in ("/zone/raw", "file:/zone/raw", "file:///zone/raw"):
         found, path = landing.file_system(root)
         assert isinstance(found, LocalFileSystem) and path == "/zone/raw"
+def test_compaction_shuffles_only_dates_of_several_files(spark, tmp_path, monkeypatch):
+    from clickflow.schema import CURATED_SCHEMA
+    values = lambda n: {"event_id": uuid.uuid4().hex, "year": "2026", "month": "01", "day": "30" if n % 2 else None}
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    hist = spark.createDataFrame([tuple(values(n).get(c) for c in CURATED_COLUMNS) for n in range(600)], CURATED_SCHEMA)
+    maintenance.register_table(spark, name, str(tmp_path / "v1"))
+    hist.repartition(5).write.partitionBy("year", "month", "day").parquet(str(tmp_path / "v1"))
+    curated_table.recover_partitions(spark, name)
+    before = Counter(norm_rows(spark.table(name).select(*CURATED_COLUMNS).collect()))
+    dates = 2
+    with monkeypatch.context() as patched:
+        patched.delattr(type(hist), "repartition")
+        curated_table.compact(spark, name, str(tmp_path / "v2"))
+    assert len(list((tmp_path / "v2").rglob("*.parquet"))) == dates
+    curated_table.compact(spark, name, str(tmp_path / "v3"), target_file_bytes=8000)
+    assert len(list((tmp_path / "v3").rglob("*.parquet"))) > dates
+    assert Counter(norm_rows(spark.table(name).select(*CURATED_COLUMNS).collect())) == before
