@@ -6,11 +6,14 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from tables import destination
 
+from clickflow.operators.parse import classify_lines
 from clickflow.plans import loads
 from clickflow.plans.ingest import catch_up, curate_raw_bucket, run_incremental
 from clickflow.sources import once
+from clickflow.sources.landed import list_objects, scan_lines
 
 
 def land(root, name: str, *lines: str, day: int = 1) -> None:
@@ -104,3 +107,38 @@ def test_a_load_that_fails_while_writing_is_repeated(spark, tmp_path, monkeypatc
     assert ids(spark, to) == []
     assert run_incremental(spark, raw, to).written == 1
     assert ids(spark, to) == ["a"]
+
+
+def test_a_load_parses_each_line_once(spark, tmp_path, monkeypatch):
+    raw, to, parses = str(tmp_path / "raw"), destination(tmp_path), []
+    land(raw, "a.json", event("a"), "{broken")
+    parse = loads.classify_lines
+    monkeypatch.setattr(loads, "classify_lines", lambda *args, **options: parses.append(args) or parse(*args, **options))
+    assert tuple(run_incremental(spark, raw, to))[2:] == (1, 0, 1, 0, 1)
+    assert len(parses) == 1
+
+
+@pytest.mark.parametrize("chosen", [1, 3])
+def test_lines_are_not_shuffled_to_leave_objects_out(spark, tmp_path, chosen):
+    raw = str(tmp_path / "raw")
+    for i in range(4):
+        land(raw, f"{i}.json", event(str(i)))
+    files = list_objects(spark, raw).where(F.col("object_key") < f"{chosen}").select("file", F.unix_micros("modified").alias("modified"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = scan_lines(spark, raw, files)
+        assert sorted(row.line for row in lines.collect()) == [event(str(i)) for i in range(chosen)]
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString().split("Scan text")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_flat_lines_are_judged_like_others(spark):
+    # Lines made up for the test: whole objects, then ones that are broken or followed by more.
+    whole = ['{}', '{"event_id":"a"}', ' {"event_id" : "a\\"}" , "quantity":1.50,"x":null}', '{"event_id":"a","quantity":12,"x":[1,{"y":2}]}', '{"event_id":"[","quantity":-3}']
+    broken = ['{"a":1}],[{"b":2}', '{"a":1}{"b":2}', '{"a":1,}', '{"a":1 "b":2}', '{"a":"\\x"}', '{,"a":1}', '{"a":01}', '{"a" 1}', '{"a":tru}', '{"a":"b}']
+    lines = spark.createDataFrame([(line,) for line in whole + broken], "line string")
+    found = {row.line: row for row in classify_lines(lines, fields=["event_id", "quantity"]).collect()}
+    assert [found[line].line_kind for line in whole + broken] == ["object"] * len(whole) + ["not_json"] * len(broken)
+    assert [tuple(found[line].raw) for line in whole] == [(None, None), ("a", None), ('a"}', "1.50"), ("a", "12"), ("[", "-3")]
